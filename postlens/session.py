@@ -62,6 +62,22 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint directory, set up for local sessions that lack one."""
+    base = _configured_checkpoint_dir(spark)
+    if base:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base)
+        return base
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a shared folder "
+            "(HDFS, S3, ...) before running jobs that write state")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postlens-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """Return a fresh folder for job outputs, checkpoints and stream state.
 
@@ -71,16 +87,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     of its own.  On a cluster without a shared checkpoint directory this
     raises, because a machine-local folder would not be visible to executors.
     """
-    base = _configured_checkpoint_dir(spark)
-    if not base:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(HDFS, S3, ...) before running jobs that write state")
-        base = tempfile.mkdtemp(prefix="postlens-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+    base = ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
