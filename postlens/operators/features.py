@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame, Window, functions as F
 
 from postlens.functions import text as tx
@@ -61,24 +60,20 @@ def vectorize_counts(tokens: DataFrame, vocab: DataFrame, key: str = "headline_i
             .agg(F.count(F.lit(1)).cast("long").alias("count")))
 
 
-def counts_to_vectors(counts: DataFrame, docs: DataFrame, vocab_size: int,
-                      key: str = "headline_id") -> DataFrame:
-    """Sparse count vectors per document from long-form counts.
+def count_vectors(tokens: DataFrame, vocab: DataFrame, col: str = "tokens",
+                  out: str = "features") -> DataFrame:
+    """Sparse count vectors over the vocabulary, indexed by ``term_id``.
 
-    Documents without any vocabulary term get an empty vector.  The
-    regrouping is per document, so a group holds at most one entry per
-    vocabulary term.
+    Uses MLlib's ``CountVectorizerModel`` built from the fitted vocabulary
+    (the vocabulary is model-sized); tokens outside it are ignored and a
+    document without vocabulary terms gets an empty vector.
     """
-    grouped = (counts.groupBy(key)
-               .agg(F.sort_array(F.collect_list(F.struct("term_id", "count"))).alias("e")))
-    joined = docs.select(key).join(grouped, key, "left")
-    entries = F.coalesce(F.col("e"), F.array().cast("array<struct<term_id:int,count:bigint>>"))
-    vec = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(vocab_size).cast("int").alias("size"),
-        F.transform(entries, lambda x: x["term_id"]).alias("indices"),
-        F.transform(entries, lambda x: x["count"].cast("double")).alias("values"))
-    return joined.select(key, vec.cast(VectorUDT().sqlType()).alias("features"))
+    terms = vocabulary_terms(vocab)
+    if not terms:
+        raise ValueError("the vocabulary is empty")
+    model = CountVectorizerModel.from_vocabulary(terms, inputCol=col, outputCol=out)
+    safe = tokens.withColumn(col, F.coalesce(F.col(col), F.array().cast("array<string>")))
+    return model.transform(safe)
 
 
 def pattern_terms(lemmas: DataFrame, col: str = "tokens", out: str = "terms",
