@@ -227,9 +227,15 @@ def decode_posts(messages: DataFrame, payload_schema: StructType | None = None,
         payload_schema = discover_payload_schema(messages)
     keep_cols = ["msg_partition", "msg_offset"] + [c for c in (keep or [])
                                                    if c not in ("msg_partition", "msg_offset")]
-    parsed = parse_payload(messages, payload_schema).where(F.col("payload").isNotNull())
-    posts = project_post_fields(parsed, payload_schema, keep_cols, with_author)
-    return distinct_messages(posts) if dedupe else posts
+    parsed = parse_payload(messages, payload_schema)
+    # The "yields a post" flag is filtered only after copies are removed:
+    # a filter there cannot be pushed below the aggregate, so each message
+    # is parsed once instead of once for the filter and once for the fields.
+    posts = project_post_fields(parsed.withColumn("__ok", F.col("payload").isNotNull()),
+                                payload_schema, keep_cols + ["__ok"], with_author)
+    if dedupe:
+        posts = distinct_messages(posts)
+    return posts.where(F.col("__ok")).drop("__ok")
 
 
 def quarantine_bad_messages(messages: DataFrame,

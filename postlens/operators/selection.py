@@ -230,7 +230,9 @@ def heldout_perplexity(vectors: DataFrame, folds: DataFrame, ks, key: str = "hea
     cluster stays busy; the fold-labelled vectors are cached once.
     """
     spark = vectors.sparkSession
-    data = tp.stable_layout(vectors.join(folds, key), key).cache()
+    # The tuning sample is small and fits run side by side, so each fit
+    # gets few partitions: task overhead, not data, dominates its cost.
+    data = tp.stable_layout(vectors.join(folds, key), key, partitions=2).cache()
     plan = [(k, r, f) for k in ks
             for r, f in sorted((row["repeat"], row["fold"])
                                for row in folds.select("repeat", "fold").distinct().collect())]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from postlens.operators import features as fe
 from postlens.operators import text as tx
 from postlens.session import scratch_dir
-from postlens.sources.tables import read_csv_snapshot, read_table, write_csv
+from postlens.sources.tables import read_csv_snapshot, read_table, spread, write_csv
 
 CORPUS_SCHEMA = "headline_id bigint, publish_date date, headline_text string"
 
@@ -15,9 +15,7 @@ CORPUS_SCHEMA = "headline_id bigint, publish_date date, headline_text string"
 def headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline corpus, repartitioned by id so text work spreads over all
     cores even when the stored file has few row groups."""
-    df = read_table(spark, data_dir, "headlines")
-    return df.repartition("headline_id") if df.rdd.getNumPartitions() < \
-        spark.sparkContext.defaultParallelism else df
+    return spread(read_table(spark, data_dir, "headlines"), "headline_id")
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from postlens.operators import decode as dec
 from postlens.operators import trends as tr
 from postlens.session import ensure_utc, scratch_dir
-from postlens.sources.tables import read_table, write_table
+from postlens.sources.tables import read_table, spread, write_table
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored message table of the post topic."""
     ensure_utc(spark)
-    return read_table(spark, data_dir, "post_messages")
+    return spread(read_table(spark, data_dir, "post_messages"))
 
 
 def discover_envelope_schema(spark: SparkSession, data_dir: str) -> DataFrame:

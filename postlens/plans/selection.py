@@ -135,6 +135,7 @@ def heldout_topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     if cached is not None:
         return spark.createDataFrame(cached, "k int, repeat int, fold int, log_perplexity double")
     sample = tx.corpus_sample(read_table(spark, data_dir, "headlines"), SAMPLE_SIZE, SEED)
+    # The sample is at most SAMPLE_SIZE rows: spread it over the cores for the text work.
     sample = sample.repartition(spark.sparkContext.defaultParallelism, "headline_id")
     lemmas = tx.lemma_corpus(sample, cp.lexicon(spark, data_dir)).select(
         "headline_id", "tokens").cache()

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -22,6 +23,7 @@ MAX_ITER = 10
 SEED = 1
 
 _MODELS: dict = {}
+_INPUTS: dict = {}
 
 
 def _input_signature(data_dir: str, names) -> tuple:
@@ -42,14 +44,20 @@ class TopicInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.docs = cp.headlines(spark, data_dir)
-        self.tokens = tx.stem_corpus(self.docs).select("headline_id", "publish_date", "tokens")
+        # Tokens feed the vocabulary, the counts and the report, and the
+        # vectors are scanned once per model iteration: both are persisted
+        # (spilling to disk when memory is short) instead of recomputed.
+        self.tokens = (tx.stem_corpus(self.docs)
+                       .select("headline_id", "publish_date", "tokens")
+                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.vocab = fe.fit_vocabulary(self.tokens, VOCAB_SIZE, MIN_DF).cache()
         self.vocab_size = self.vocab.count()
         if self.vocab_size == 0:
             raise ValueError("no term reaches the minimum document frequency")
         self.counts = fe.vectorize_counts(self.tokens, self.vocab)
         self.vectors = tp.stable_layout(
-            fe.count_vectors(self.tokens, self.vocab).select("headline_id", "features"))
+            fe.count_vectors(self.tokens, self.vocab).select("headline_id", "features")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def chosen_topic_count(spark: SparkSession, data_dir: str) -> int:
@@ -64,8 +72,13 @@ def fitted_model(spark: SparkSession, data_dir: str, k: int | None = None
     """Fit (or reuse within this process) the topic model on the whole corpus."""
     if k is None:
         k = chosen_topic_count(spark, data_dir)
-    inputs = TopicInputs(spark, data_dir)
-    key = (_input_signature(data_dir, ["headlines"]), k, id(spark))
+    sig = (_input_signature(data_dir, ["headlines"]), id(spark))
+    inputs = _INPUTS.get(sig)
+    if inputs is None:
+        inputs = TopicInputs(spark, data_dir)
+        _INPUTS.clear()
+        _INPUTS[sig] = inputs
+    key = sig + (k,)
     model = _MODELS.get(key)
     if model is None:
         model = tp.fit_topics(inputs.vectors, k, max_iter=MAX_ITER, seed=SEED)

@@ -100,3 +100,17 @@ def read_snapshot_by_mtime(spark: SparkSession, folder: str, fmt: str = "csv",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Give CPU-heavy row work (JSON parsing, text chains) every core.
+
+    A large input already scans as many partitions and is returned as is.
+    A small one (few files or row groups) is repartitioned to the cluster's
+    default parallelism.  The partition count is explicit, so adaptive
+    execution does not coalesce it back into one task by byte size.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
