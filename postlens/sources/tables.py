@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
+# How a null is written in CSV exports (a lone NUL character).
+NULL_MARKER = "\u0000"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a stored Parquet table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -33,16 +37,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Export a DataFrame as CSV files with a header row.
 
     Every value is quoted and quotes are escaped by doubling them, so text
-    with commas, quotes, tabs and newlines survives.  A null is written as an
-    empty unquoted field while an empty string is written as ``""``; the
-    reader below tells them apart again.
+    with commas, quotes, tabs, newlines and surrounding spaces survives.
+    Spark's CSV reader cannot tell an empty field from an empty quoted one,
+    so nulls are written as ``NULL_MARKER`` and an empty string as ``""``;
+    ``read_csv_snapshot`` maps the marker back to null.  Only a text made of
+    exactly that one control character would be misread.
     """
     (df.write.mode(mode)
        .option("header", True)
        .option("quoteAll", True)
        .option("escape", '"')
-       .option("nullValue", None)
+       .option("nullValue", NULL_MARKER)
        .option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return path
 
@@ -58,7 +66,10 @@ def read_csv_snapshot(spark: SparkSession, path: str,
               .option("multiLine", True)
               .option("escape", '"')
               .option("quote", '"')
-              .option("emptyValue", ""))
+              .option("nullValue", NULL_MARKER)
+              .option("emptyValue", "")
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:
