@@ -12,7 +12,7 @@ TWEET_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 # ISO-8601 date-time with optional seconds, fraction and zone.
 ISO_TIME_RE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?"
                r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
-EPOCH_MS_RE = r"^-?[0-9]{1,18}$"
+EPOCH_MS_RE = r"^-?[0-9]{1,15}$"
 
 
 def parse_created_at(col: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from postlens.functions.text import ENGLISH_STOP_WORDS, SOCIAL_FILLER_WORDS, sql_list
 from postlens.operators import features as fe
 from postlens.operators import text as tx
 from postlens.session import scratch_dir
@@ -180,3 +181,62 @@ SELECT headline_id, publish_date, headline_text FROM headlines ORDER BY headline
 CORPUS_CSV_ROUNDTRIP_SQL = """
 SELECT headline_id, publish_date, headline_text FROM headlines
 """
+
+TOKENIZE_POSTS_SQL = rf"""
+SELECT headline_id,
+       coalesce(regexp_extract_all(clean_text,
+                '[\p{{L}}\p{{Nd}}](?:[^ ]*[\p{{L}}\p{{Nd}}])?|[^ \p{{L}}\p{{Nd}}]'), []) AS tokens
+FROM ({SHRINK_WHITESPACE_SQL})
+"""
+
+NORMALIZE_TOKENS_SQL = rf"""
+SELECT headline_id,
+       list_filter(list_transform(tokens, lambda t: regexp_replace(t, '[^\p{{L}}]', '', 'g')),
+                   lambda t: t <> '') AS tokens
+FROM ({TOKENIZE_POSTS_SQL})
+"""
+
+REMOVE_STOP_WORDS_SQL = f"""
+SELECT headline_id,
+       list_filter(tokens, lambda t: NOT list_contains({sql_list(ENGLISH_STOP_WORDS)}, lower(t)))
+         AS tokens
+FROM ({NORMALIZE_TOKENS_SQL})
+"""
+
+LEMMATIZE_TOKENS_SQL = f"""
+WITH s AS ({SPLIT_WORDS_SQL}),
+lex AS (SELECT DISTINCT form, pos, lemma FROM lemma_lexicon),
+nm AS (SELECT map_from_entries(list(struct_pack(k := form, v := lemma))) AS m
+       FROM lex WHERE pos = 'n'),
+vm AS (SELECT map_from_entries(list(struct_pack(k := form, v := lemma))) AS m
+       FROM lex WHERE pos = 'v')
+SELECT headline_id,
+       list_transform(list_transform(tokens, lambda t: coalesce(map_extract_value(nm.m, t), t)),
+                      lambda t: coalesce(map_extract_value(vm.m, t), t)) AS tokens
+FROM s, nm, vm
+"""
+
+LEMMA_CORPUS_SQL = f"""
+SELECT headline_id,
+       list_filter(tokens, lambda t: NOT list_contains(
+           {sql_list(ENGLISH_STOP_WORDS + tuple(SOCIAL_FILLER_WORDS))}, t)) AS tokens
+FROM ({LEMMATIZE_TOKENS_SQL})
+"""
+
+REMOVE_SOCIAL_STOP_WORDS_SQL = LEMMA_CORPUS_SQL
+
+VECTORIZE_PATTERN_SQL = f"""
+WITH l AS ({LEMMA_CORPUS_SQL}),
+t AS (
+  SELECT headline_id, unnest(list_filter(
+           coalesce(regexp_extract_all(lower(array_to_string(tokens, ' ')), '[a-z0-9]{{3,}}'), []),
+           lambda w: NOT list_contains({sql_list(ENGLISH_STOP_WORDS)}, w))) AS term
+  FROM l
+),
+c AS (SELECT headline_id, term, count(*) AS count FROM t GROUP BY headline_id, term),
+v AS (
+  SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id
+  FROM (SELECT term FROM c GROUP BY term HAVING count(*) >= 10)
+)
+SELECT c.headline_id, v.term_id, c.term, c.count FROM c JOIN v USING (term)
+"""

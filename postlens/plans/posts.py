@@ -100,3 +100,156 @@ def republish_filtered_posts(spark: SparkSession, data_dir: str,
     path = out_dir or scratch_dir(spark, "republish")
     write_table(out, path)
     return spark.read.parquet(path)
+
+
+# Reference SQL for DuckDB over the same tables.  It restates the decoding
+# rules for the post fields this topic's envelopes declare (the common
+# descriptor reads created_at as text), field by field: a field of the wrong
+# JSON type is null, a number read as text keeps its JSON text, and a typed
+# array with an element of the wrong type is null as a whole.
+DECODED_POSTS_SQL = r"""
+WITH msgs AS (
+  SELECT msg_partition, msg_offset, any_value(msg_ts) AS msg_ts, any_value(msg_value) AS msg_value
+  FROM post_messages GROUP BY msg_partition, msg_offset
+),
+txt AS (SELECT *, try(decode(msg_value)) AS v FROM msgs),
+ok AS (
+  SELECT * FROM txt
+  WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'
+    AND json_type(v, '$.payload') = 'OBJECT'
+),
+f AS (
+  SELECT msg_partition, msg_offset, msg_ts,
+    CASE WHEN json_type(v, '$.payload.id') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(v, '$.payload.id') AS BIGINT) END AS id,
+    json_extract_string(v, '$.payload.created_at') AS created_at,
+    json_extract_string(v, '$.payload.text') AS text,
+    json_extract_string(v, '$.payload.lang') AS lang,
+    CASE WHEN json_type(v, '$.payload.user') = 'OBJECT'
+         THEN json_extract_string(v, '$.payload.user.location') END AS location,
+    CASE WHEN json_type(v, '$.payload.coordinates') = 'OBJECT'
+          AND json_type(v, '$.payload.coordinates.coordinates') = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(
+                json_extract(v, '$.payload.coordinates.coordinates[*]'),
+                lambda x: json_type(x) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'))), true)
+         THEN json_extract(v, '$.payload.coordinates.coordinates') END AS coords,
+    CASE WHEN json_type(v, '$.payload.entities') = 'OBJECT'
+          AND json_type(v, '$.payload.entities.hashtags') = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(
+                json_extract(v, '$.payload.entities.hashtags[*]'),
+                lambda x: json_type(x) IN ('OBJECT', 'NULL'))), true)
+         THEN list_transform(json_extract(v, '$.payload.entities.hashtags[*]'),
+                             lambda x: json_extract_string(x, '$.text')) END AS hashtags
+  FROM ok
+)
+SELECT msg_partition, msg_offset, msg_ts, id,
+  CASE
+    WHEN regexp_full_match(created_at, '-?[0-9]{1,15}')
+      THEN make_timestamp(CAST(created_at AS BIGINT) * 1000)
+    WHEN regexp_full_match(created_at,
+           '[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+      THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC'
+    WHEN regexp_full_match(created_at,
+           '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?')
+      THEN try_cast(replace(created_at, ',', '.') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+  END AS created_time,
+  text, lang, location,
+  CAST(json_extract(coords, '$[0]') AS DOUBLE) AS lon,
+  CAST(json_extract(coords, '$[1]') AS DOUBLE) AS lat,
+  hashtags
+FROM f
+"""
+
+DECODE_POSTS_SQL = f"""
+SELECT msg_partition, msg_offset, id, created_time, text, lang, location, lon, lat, hashtags
+FROM ({DECODED_POSTS_SQL})
+"""
+
+HASHTAG_MENTIONS_SQL = f"""
+WITH p AS ({DECODED_POSTS_SQL}),
+e AS (
+  SELECT msg_partition, msg_offset, id, created_time,
+         unnest(hashtags) AS tag, unnest(generate_series(0, len(hashtags) - 1)) AS pos
+  FROM p WHERE hashtags IS NOT NULL AND len(hashtags) > 0
+)
+SELECT msg_partition, msg_offset, CAST(pos AS INTEGER) AS pos, id, lower(tag) AS hashtag,
+       created_time
+FROM e
+"""
+
+WINDOWED_HASHTAG_COUNTS_SQL = f"""
+WITH m AS ({HASHTAG_MENTIONS_SQL}),
+w AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, created_time) - o * INTERVAL 5 MINUTE AS window_start,
+         hashtag
+  FROM m, (VALUES (0), (1)) AS offsets(o)
+  WHERE created_time IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, hashtag, count(*) AS n
+FROM w GROUP BY window_start, hashtag
+"""
+
+RANKED_WINDOW_TRENDS_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY window_start
+                                  ORDER BY n DESC, hashtag ASC NULLS LAST) AS INTEGER) AS rank
+FROM ({WINDOWED_HASHTAG_COUNTS_SQL})
+"""
+
+TOP_HASHTAGS_PER_WINDOW_SQL = f"""
+SELECT * FROM ({RANKED_WINDOW_TRENDS_SQL}) WHERE rank <= 10
+"""
+
+HOURLY_HASHTAG_COUNTS_SQL = f"""
+SELECT date_trunc('hour', created_time) AS window_start,
+       date_trunc('hour', created_time) + INTERVAL 1 HOUR AS window_end, hashtag, count(*) AS n
+FROM ({HASHTAG_MENTIONS_SQL}) WHERE created_time IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TOP_HASHTAGS_SQL = f"""
+WITH c AS (
+  SELECT hashtag, count(*) AS n FROM ({HASHTAG_MENTIONS_SQL})
+  WHERE hashtag IS NOT NULL AND hashtag <> '' GROUP BY hashtag
+)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, hashtag) AS INTEGER) AS rank, hashtag, n
+FROM c ORDER BY n DESC, hashtag LIMIT 10
+"""
+
+ARRIVAL_DELAY_PROFILE_SQL = f"""
+WITH p AS (
+  SELECT date_trunc('hour', created_time) AS hour_start,
+         epoch_us(msg_ts) // 1000 - epoch_us(created_time) // 1000 AS delay
+  FROM ({DECODED_POSTS_SQL}) WHERE created_time IS NOT NULL
+)
+SELECT hour_start, count(*) AS n_posts, count(*) FILTER (WHERE delay > 600000) AS n_late,
+       count(*) FILTER (WHERE delay < 0) AS n_ahead, max(delay) AS max_delay_ms
+FROM p GROUP BY hour_start
+"""
+
+DEDUPLICATE_POSTS_SQL = f"""
+WITH p AS (
+  SELECT id, msg_partition, msg_offset, msg_ts,
+         row_number() OVER (PARTITION BY id ORDER BY msg_ts, msg_partition, msg_offset) AS r,
+         count(*) OVER (PARTITION BY id) AS n_copies
+  FROM ({DECODED_POSTS_SQL}) WHERE id IS NOT NULL
+)
+SELECT id, msg_partition, msg_offset, msg_ts, n_copies FROM p WHERE r = 1
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = """
+WITH msgs AS (
+  SELECT msg_partition, msg_offset, any_value(msg_ts) AS msg_ts, any_value(msg_value) AS msg_value
+  FROM post_messages GROUP BY msg_partition, msg_offset
+),
+t AS (SELECT *, try(decode(msg_value)) AS v FROM msgs),
+r AS (
+  SELECT msg_partition, msg_offset, msg_ts, msg_value AS raw,
+    CASE WHEN msg_value IS NULL THEN 'null'
+         WHEN v IS NULL THEN 'encoding'
+         WHEN NOT json_valid(v) OR json_type(v) <> 'OBJECT' THEN 'malformed'
+         WHEN coalesce(json_type(v, '$.payload'), '') <> 'OBJECT' THEN 'no_envelope'
+    END AS reason
+  FROM t
+)
+SELECT msg_partition, msg_offset, msg_ts, reason, raw FROM r WHERE reason IS NOT NULL
+"""
