@@ -20,6 +20,10 @@ from postlens.functions.times import parse_created_at
 from postlens.sources.messages import MESSAGE_KEY, distinct_messages
 
 
+# Most distinct raw descriptor texts canonicalised on the driver.
+DRIVER_DESCRIPTOR_LIMIT = 1000
+
+
 def message_text(value: Column | str = "msg_value") -> Column:
     """Message bytes as a string (no validation)."""
     v = F.col(value) if isinstance(value, str) else value
@@ -67,10 +71,22 @@ def descriptor_counts(messages: DataFrame) -> DataFrame:
                    F.sum(F.col("has_payload").cast("long")).alias("n_enveloped")))
     texts = base.groupBy("h", "len").agg(F.min("schema_text").alias("schema_text"))
     joined = counts.join(texts, ["h", "len"])
-    return (joined
-            .select(_canonical_json_udf("schema_text").alias("descriptor"),
-                    "n_messages", "n_enveloped")
-            .groupBy("descriptor")
+    # Distinct raw descriptors are normally a handful: their totals are
+    # collected once and canonicalised on the driver.  Past
+    # DRIVER_DESCRIPTOR_LIMIT (a producer stamping each message with its own
+    # descriptor) canonicalising runs as a UDF on the executors instead.
+    rows = joined.limit(DRIVER_DESCRIPTOR_LIMIT + 1).collect()
+    if len(rows) <= DRIVER_DESCRIPTOR_LIMIT:
+        totals: dict = {}
+        for r in rows:
+            key = canonical_json(r["schema_text"])
+            n, e = totals.get(key, (0, 0))
+            totals[key] = (n + r["n_messages"], e + r["n_enveloped"])
+        return messages.sparkSession.createDataFrame(
+            [(k, int(n), int(e)) for k, (n, e) in totals.items()],
+            "descriptor string, n_messages bigint, n_enveloped bigint")
+    canon = joined.withColumn("descriptor", _canonical_json_udf("schema_text"))
+    return (canon.groupBy("descriptor")
             .agg(F.sum("n_messages").cast("long").alias("n_messages"),
                  F.sum("n_enveloped").cast("long").alias("n_enveloped")))
 

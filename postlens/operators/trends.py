@@ -113,3 +113,44 @@ def approx_hashtag_reach(mentions: DataFrame, rsd: float = 0.02) -> DataFrame:
             .groupBy("hashtag")
             .agg(F.approx_count_distinct("author_id", rsd).alias("authors"))
             .select("hashtag", F.col("authors").cast("long").alias("authors")))
+
+
+def hashtag_momentum(mentions: DataFrame, time_col: str = "created_time") -> DataFrame:
+    """Hour-over-hour change of each hashtag's mentions.
+
+    One row per UTC hour and hashtag with mentions: ``n`` this hour,
+    ``prev_n`` in the calendar hour before (0 when none) and ``change``.
+    The previous hour is found by an equi-join on (hashtag, hour), not by a
+    window over a hashtag's rows, so a hashtag present in a large share of
+    all mentions is never gathered into one task.
+    """
+    hourly = (mentions.where(F.col(time_col).isNotNull() & F.col("hashtag").isNotNull()
+                             & (F.col("hashtag") != ""))
+              .groupBy(F.date_trunc("hour", time_col).alias("hour_start"), "hashtag")
+              .agg(F.count(F.lit(1)).alias("n")))
+    before = hourly.select((F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
+                           "hashtag", F.col("n").alias("prev_n"))
+    joined = hourly.join(before, ["hour_start", "hashtag"], "left")
+    prev = F.coalesce(F.col("prev_n"), F.lit(0)).cast("long")
+    return joined.select("hour_start", "hashtag", F.col("n").cast("long").alias("n"),
+                         prev.alias("prev_n"), (F.col("n") - prev).cast("long").alias("change"))
+
+
+def hashtag_first_seen(mentions: DataFrame, time_col: str = "created_time") -> DataFrame:
+    """When each hashtag first appeared, in which post, and how much it is used.
+
+    ``first_seen`` is the earliest event time of a mention and
+    ``first_post_id`` that mention's post (ties to the smaller id).  Counts
+    cover all mentions, timed or not.  Everything is one map-side-combined
+    aggregate per hashtag.
+    """
+    tagged = mentions.where(F.col("hashtag").isNotNull() & (F.col("hashtag") != ""))
+    timed = F.when(F.col(time_col).isNotNull(), F.struct(F.col(time_col).alias("t"),
+                                                          F.col("id").alias("id")))
+    return (tagged.groupBy("hashtag")
+            .agg(F.min(timed).alias("first"),
+                 F.count(F.lit(1)).alias("n_mentions"),
+                 F.count_distinct("msg_partition", "msg_offset").alias("n_messages"))
+            .select("hashtag", F.col("first.t").alias("first_seen"),
+                    F.col("first.id").alias("first_post_id"),
+                    F.col("n_mentions").cast("long"), F.col("n_messages").cast("long")))

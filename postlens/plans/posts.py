@@ -102,6 +102,16 @@ def republish_filtered_posts(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
+def hashtag_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions per hashtag and hour with the change from the hour before."""
+    return tr.hashtag_momentum(hashtag_mentions(spark, data_dir))
+
+
+def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First appearance, first post and usage of every hashtag."""
+    return tr.hashtag_first_seen(hashtag_mentions(spark, data_dir))
+
+
 # Reference SQL for DuckDB over the same tables.  It restates the decoding
 # rules for the post fields this topic's envelopes declare (the common
 # descriptor reads created_at as text), field by field: a field of the wrong
@@ -253,3 +263,30 @@ r AS (
 )
 SELECT msg_partition, msg_offset, msg_ts, reason, raw FROM r WHERE reason IS NOT NULL
 """
+
+HASHTAG_MOMENTUM_SQL = f"""
+WITH h AS (
+  SELECT date_trunc('hour', created_time) AS hour_start, hashtag, count(*) AS n
+  FROM ({HASHTAG_MENTIONS_SQL})
+  WHERE created_time IS NOT NULL AND hashtag IS NOT NULL AND hashtag <> ''
+  GROUP BY 1, 2
+)
+SELECT a.hour_start, a.hashtag, a.n, coalesce(b.n, 0) AS prev_n, a.n - coalesce(b.n, 0) AS change
+FROM h a LEFT JOIN h b ON b.hashtag = a.hashtag AND b.hour_start = a.hour_start - INTERVAL 1 HOUR
+"""
+
+HASHTAG_FIRST_SEEN_SQL = f"""
+WITH m AS (SELECT * FROM ({HASHTAG_MENTIONS_SQL}) WHERE hashtag IS NOT NULL AND hashtag <> ''),
+f AS (
+  SELECT hashtag, created_time AS first_seen, id AS first_post_id,
+         row_number() OVER (PARTITION BY hashtag ORDER BY created_time, id NULLS FIRST) AS r
+  FROM m WHERE created_time IS NOT NULL
+),
+c AS (
+  SELECT hashtag, count(*) AS n_mentions,
+         count(DISTINCT (msg_partition, msg_offset)) AS n_messages
+  FROM m GROUP BY hashtag
+)
+SELECT c.hashtag, f.first_seen, f.first_post_id, c.n_mentions, c.n_messages
+FROM c LEFT JOIN f ON f.hashtag = c.hashtag AND f.r = 1
+"""

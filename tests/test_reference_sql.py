@@ -17,6 +17,8 @@ JOBS = [
     (posts.hourly_hashtag_counts, posts.HOURLY_HASHTAG_COUNTS_SQL),
     (posts.top_hashtags, posts.TOP_HASHTAGS_SQL),
     (posts.arrival_delay_profile, posts.ARRIVAL_DELAY_PROFILE_SQL),
+    (posts.hashtag_momentum, posts.HASHTAG_MOMENTUM_SQL),
+    (posts.hashtag_first_seen, posts.HASHTAG_FIRST_SEEN_SQL),
     (corpus.tokenize_posts, corpus.TOKENIZE_POSTS_SQL),
     (corpus.normalize_tokens, corpus.NORMALIZE_TOKENS_SQL),
     (corpus.remove_stop_words, corpus.REMOVE_STOP_WORDS_SQL),
