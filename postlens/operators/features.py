@@ -38,6 +38,17 @@ def fit_vocabulary(tokens: DataFrame, size: int | None = 500, min_df: int = 3,
                        "term", "tf", "df")
 
 
+def vocab_term_frequency(tokens: DataFrame, vocab: DataFrame, col: str = "tokens") -> DataFrame:
+    """Corpus count of each vocabulary term, in vocabulary order:
+    ``term_id, term, tf`` (0 for a term that no longer occurs)."""
+    counts = (tokens.select(F.explode(col).alias("term"))
+              .join(F.broadcast(vocab.select("term")), "term")
+              .groupBy("term").agg(F.count(F.lit(1)).alias("tf")))
+    return (vocab.select("term_id", "term").join(counts, "term", "left")
+            .select("term_id", "term", F.coalesce("tf", F.lit(0)).cast("long").alias("tf"))
+            .orderBy("term_id"))
+
+
 def vocabulary_terms(vocab: DataFrame) -> list[str]:
     """Vocabulary terms in ``term_id`` order (model-sized: one entry per term)."""
     return [r["term"] for r in vocab.orderBy("term_id").select("term").collect()]

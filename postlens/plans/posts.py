@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from postlens.operators import decode as dec
 from postlens.operators import trends as tr
 from postlens.session import ensure_utc, scratch_dir
+from postlens.sources.messages import publish_posts
 from postlens.sources.tables import read_table, spread, write_table
 
 
@@ -98,8 +99,10 @@ def republish_filtered_posts(spark: SparkSession, data_dir: str,
     """
     out = dec.republish_filtered_posts(messages(spark, data_dir))
     path = out_dir or scratch_dir(spark, "republish")
-    write_table(out, path)
-    return spark.read.parquet(path)
+    write_table(out, f"{path}/kept")
+    kept = spark.read.parquet(f"{path}/kept")
+    publish_posts(kept, f"{path}/topic")
+    return kept
 
 
 def hashtag_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +122,8 @@ def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 # array with an element of the wrong type is null as a whole.
 DECODED_POSTS_SQL = r"""
 WITH msgs AS (
-  SELECT msg_partition, msg_offset, any_value(msg_ts) AS msg_ts, any_value(msg_value) AS msg_value
+  SELECT msg_partition, msg_offset, timezone('UTC', any_value(msg_ts)) AS msg_ts,
+         any_value(msg_value) AS msg_value
   FROM post_messages GROUP BY msg_partition, msg_offset
 ),
 txt AS (SELECT *, try(decode(msg_value)) AS v FROM msgs),
@@ -161,7 +165,9 @@ SELECT msg_partition, msg_offset, msg_ts, id,
       THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC'
     WHEN regexp_full_match(created_at,
            '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?')
-      THEN try_cast(replace(created_at, ',', '.') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+      THEN try_cast(replace(created_at, ',', '.')
+                    || CASE WHEN regexp_matches(created_at, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$')
+                            THEN '' ELSE 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
   END AS created_time,
   text, lang, location,
   CAST(json_extract(coords, '$[0]') AS DOUBLE) AS lon,
@@ -248,7 +254,8 @@ SELECT id, msg_partition, msg_offset, msg_ts, n_copies FROM p WHERE r = 1
 
 QUARANTINE_BAD_MESSAGES_SQL = """
 WITH msgs AS (
-  SELECT msg_partition, msg_offset, any_value(msg_ts) AS msg_ts, any_value(msg_value) AS msg_value
+  SELECT msg_partition, msg_offset, timezone('UTC', any_value(msg_ts)) AS msg_ts,
+         any_value(msg_value) AS msg_value
   FROM post_messages GROUP BY msg_partition, msg_offset
 ),
 t AS (SELECT *, try(decode(msg_value)) AS v FROM msgs),

@@ -10,7 +10,8 @@ from postlens.operators import selection as sel
 from postlens.operators import text as tx
 from postlens.plans import corpus as cp
 from postlens.plans.topics import _input_signature
-from postlens.sources.tables import read_table
+from postlens.session import scratch_dir
+from postlens.sources.tables import read_table, write_table
 
 FOLDS = 10
 REPEATS = 3
@@ -41,17 +42,24 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pattern_features(spark: SparkSession, data_dir: str):
+    """Pattern-term counts of the whole corpus, written once to a scratch table.
+
+    The counts feed a statistics pass and one or more scoring passes; a
+    written table cuts the lineage back to the text chain and holds no
+    executor memory between jobs.
+    """
     lemmas = cp.lemma_tokens(spark, data_dir)
     vocab, counts = fe.vectorize_pattern(lemmas, min_df=PATTERN_MIN_DF)
-    vocab = vocab.cache()
-    d = vocab.count()
-    counts = counts.select("headline_id", "term_id", "count").cache()
-    return vocab, counts, d
+    path = write_table(counts.select("headline_id", "term_id", "count"),
+                       scratch_dir(spark, "pattern-counts"))
+    counts = spark.read.parquet(path)
+    d = counts.agg(F.coalesce(F.max("term_id") + 1, F.lit(0))).first()[0]
+    return vocab, counts, int(d)
 
 
 def _fit_all_labelled(spark: SparkSession, data_dir: str):
     vocab, counts, d = _pattern_features(spark, data_dir)
-    units = labelled_units(spark, data_dir).cache()
+    units = labelled_units(spark, data_dir)
     docs = (sel.docs_as_rows(counts, units)
             .withColumn("group", F.lit("all")))
     stats = sel.sufficient_statistics(docs, d)["all"]

@@ -59,6 +59,11 @@ class TopicInputs:
             fe.count_vectors(self.tokens, self.vocab).select("headline_id", "features")
         ).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def release(self) -> None:
+        """Drop the persisted tokens, vocabulary and vectors."""
+        for df in (self.vectors, self.vocab, self.tokens):
+            df.unpersist()
+
 
 def chosen_topic_count(spark: SparkSession, data_dir: str) -> int:
     """The topic count chosen by cross-validated held-out perplexity."""
@@ -75,8 +80,10 @@ def fitted_model(spark: SparkSession, data_dir: str, k: int | None = None
     sig = (_input_signature(data_dir, ["headlines"]), id(spark))
     inputs = _INPUTS.get(sig)
     if inputs is None:
-        inputs = TopicInputs(spark, data_dir)
+        for old in _INPUTS.values():
+            old.release()
         _INPUTS.clear()
+        inputs = TopicInputs(spark, data_dir)
         _INPUTS[sig] = inputs
     key = sig + (k,)
     model = _MODELS.get(key)
@@ -148,12 +155,10 @@ def fit_topic_report(spark: SparkSession, data_dir: str, k: int | None = None,
     doc_topics_path = write_table(tp.document_topics(model, inputs.vectors),
                                   f"{out}/document_topics")
     lengths_path = write_table(tx.doc_lengths(inputs.tokens), f"{out}/doc_lengths")
-    term_freq = fe.vectorize_counts(inputs.tokens, inputs.vocab).groupBy("term_id").agg(
-        F.sum("count").alias("term_frequency"))
-    write_table(inputs.vocab.join(term_freq, "term_id", "left")
-                .select("term_id", "term", "tf", "df",
-                        F.coalesce("term_frequency", F.lit(0)).cast("long").alias("term_frequency")),
-                f"{out}/vocabulary")
+    term_freq = fe.vocab_term_frequency(inputs.tokens, inputs.vocab).select(
+        "term_id", F.col("tf").alias("term_frequency"))
+    write_table(inputs.vocab.join(term_freq, "term_id").select(
+        "term_id", "term", "tf", "df", "term_frequency"), f"{out}/vocabulary")
     write_table(tp.fit_scores(spark, model, inputs.vectors, inputs.counts), f"{out}/fit_scores")
     write_table(tp.topic_top_words(phi, inputs.vocab, 10), f"{out}/top_words")
     prevalence = rp.topic_prevalence(spark.read.parquet(doc_topics_path),

@@ -57,3 +57,20 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     shuffle on the message key, which is close to unique and so never skewed.
     """
     return messages.dropDuplicates(MESSAGE_KEY)
+
+
+def publish_posts(df: DataFrame, path: str | None = None, fmt: str = "parquet",
+                  options: dict | None = None, mode: str = "append") -> None:
+    """Publish rows with a binary ``value`` column as unkeyed topic messages.
+
+    ``fmt="kafka"`` writes to a broker topic (pass ``kafka.bootstrap.servers``
+    and ``topic`` in ``options``); any file format appends the messages to
+    the folder ``path``.  Only ``value`` is written: the messages have no key.
+    """
+    writer = df.select("value").write.format(fmt).mode(mode)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    if fmt == "kafka":
+        writer.save()
+    else:
+        writer.save(path)
