@@ -11,12 +11,13 @@ import json
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import (ArrayType, DataType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, DataType, StringType, StructField,
                                StructType)
 
 from postlens.functions.envelope import (canonical_json, descriptor_fields,
                                          descriptor_to_struct)
 from postlens.functions.times import parse_created_at
+from postlens.session import ship_package
 from postlens.sources.messages import MESSAGE_KEY, distinct_messages
 
 
@@ -85,6 +86,7 @@ def descriptor_counts(messages: DataFrame) -> DataFrame:
         return messages.sparkSession.createDataFrame(
             [(k, int(n), int(e)) for k, (n, e) in totals.items()],
             "descriptor string, n_messages bigint, n_enveloped bigint")
+    ship_package(messages.sparkSession)
     canon = joined.withColumn("descriptor", _canonical_json_udf("schema_text"))
     return (canon.groupBy("descriptor")
             .agg(F.sum("n_messages").cast("long").alias("n_messages"),

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from postlens.operators import topics as tp
+from postlens.session import ship_package
 
 # Largest feature dimension whose d x d statistics are solved on the driver.
 MAX_DISCRIMINANT_DIM = 6000
@@ -96,6 +97,7 @@ def sufficient_statistics(docs: DataFrame, d: int) -> dict:
     if d > MAX_DISCRIMINANT_DIM:
         raise ValueError(f"{d} features exceed the discriminant limit of "
                          f"{MAX_DISCRIMINANT_DIM}; raise min_df to shrink the vocabulary")
+    ship_package(docs.sparkSession)
     partial = docs.mapInPandas(_stats_rows(d),
                                "group string, kind string, idx int, n long, v array<double>")
     summed = (partial.groupBy("group", "kind", "idx")

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from postlens.functions import text as tx
 from postlens.functions.porter import stem_token
+from postlens.session import ship_package
 
 
 
@@ -71,6 +72,7 @@ def stem_words_udf(tokens: pd.Series) -> pd.Series:
 
 
 def stem(df: DataFrame, col: str = "tokens", out: str = "tokens") -> DataFrame:
+    ship_package(df.sparkSession)
     return df.withColumn(out, F.coalesce(stem_arrays(F.col(col)), empty_tokens()))
 
 
@@ -99,6 +101,7 @@ def stem_words(df: DataFrame, col: str = "tokens") -> DataFrame:
     Distinct tokens are found with a map-side-combined aggregate, so each
     word is stemmed once however often it occurs.
     """
+    ship_package(df.sparkSession)
     distinct = df.select(F.explode(col).alias("token")).distinct()
     return distinct.select("token", stem_words_udf("token").alias("stem"))
 

@@ -94,3 +94,30 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Spark's Python workers.
+
+    Python UDFs (the stemmer, descriptor canonicalisation, partial
+    statistics) run in worker processes that may not have the package on
+    their path.  The package is zipped once per application and added with
+    ``SparkContext.addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="postlens-pkg-")
+    target = os.path.join(staging, "postlens")
+    shutil.copytree(package_dir, target, ignore=shutil.ignore_patterns("__pycache__", "*.pyc"))
+    archive = shutil.make_archive(os.path.join(staging, "postlens"), "zip",
+                                  root_dir=staging, base_dir="postlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
