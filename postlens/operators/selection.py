@@ -55,20 +55,31 @@ def stratified_folds(units: DataFrame, key: str, label: str | None, folds: int =
 # ---------------------------------------------------------------- discriminant
 
 def _stats_rows(d: int):
-    """mapInPandas body: partial sufficient statistics per group of a batch."""
+    """mapInPandas body: partial sufficient statistics per group of a batch.
+
+    Documents are sparse, so XᵀX is accumulated from each document's own
+    term pairs (nnz² work per document) into one d x d buffer per group;
+    the pairs stay inside the task and are never emitted as rows.
+    """
 
     def run(batches):
         acc: dict = {}
         for pdf in batches:
             for (group, cls), part in pdf.groupby(["group", "label"], sort=False):
-                x = np.zeros((len(part), d))
-                for r, (idx, val) in enumerate(zip(part["idx"], part["val"])):
-                    if len(idx):
-                        x[r, np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=float)
                 g = acc.setdefault(group, {"gram": np.zeros((d, d)), "cls": {}})
-                g["gram"] += x.T @ x
                 n, s = g["cls"].get(cls, (0, np.zeros(d)))
-                g["cls"][cls] = (n + len(part), s + x.sum(axis=0))
+                flat, prods = [], []
+                for idx, val in zip(part["idx"], part["val"]):
+                    if len(idx) == 0:
+                        continue
+                    i = np.asarray(idx, dtype=np.int64)
+                    v = np.asarray(val, dtype=float)
+                    np.add.at(s, i, v)
+                    flat.append((i[:, None] * d + i[None, :]).ravel())
+                    prods.append(np.outer(v, v).ravel())
+                if flat:
+                    np.add.at(g["gram"].reshape(-1), np.concatenate(flat), np.concatenate(prods))
+                g["cls"][cls] = (n + len(part), s)
         rows = []
         for group, g in acc.items():
             for i in np.nonzero(np.any(g["gram"] != 0, axis=1))[0]:
@@ -87,17 +98,23 @@ def _sum_arrays(col: str, d: int):
                        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
 
 
-def sufficient_statistics(docs: DataFrame, d: int) -> dict:
+def sufficient_statistics(docs: DataFrame, d: int, co_locate_groups: bool = False) -> dict:
     """Per group: class counts, class sums and the cross-product matrix XᵀX.
 
     ``docs`` has ``group`` (string), ``label`` (int), ``idx`` (term ids) and
     ``val`` (counts).  Each task reduces its rows to one d x d partial per
-    group; partials are summed row by row after a shuffle on (group, row).
+    group it holds; partials are summed row by row after a shuffle on
+    (group, row).
     """
     if d > MAX_DISCRIMINANT_DIM:
         raise ValueError(f"{d} features exceed the discriminant limit of "
                          f"{MAX_DISCRIMINANT_DIM}; raise min_df to shrink the vocabulary")
     ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    # With several groups (folds), co-locate each group's documents so a
+    # task holds about one d x d buffer instead of one per group.
+    if co_locate_groups:
+        docs = docs.repartition(max(spark.sparkContext.defaultParallelism, 1), "group")
     partial = docs.mapInPandas(_stats_rows(d),
                                "group string, kind string, idx int, n long, v array<double>")
     summed = (partial.groupBy("group", "kind", "idx")

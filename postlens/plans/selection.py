@@ -102,7 +102,7 @@ def discriminant_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = [g for g in GRID if g <= n_classes - 1]
     rows = sel.docs_as_rows(counts, units).join(folds, "headline_id")
     docs = rows.withColumn("group", F.format_string("%d:%d", "repeat", "fold"))
-    stats = sel.sufficient_statistics(docs, d)
+    stats = sel.sufficient_statistics(docs, d, co_locate_groups=True)
     models = {}
     for r in range(REPEATS):
         parts = {g: s for g, s in stats.items() if g.startswith(f"{r}:")}
