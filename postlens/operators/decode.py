@@ -49,9 +49,9 @@ def descriptor_counts(messages: DataFrame) -> DataFrame:
     text, members sorted by name), ``n_messages`` (all such messages) and
     ``n_enveloped`` (those that also carry a ``payload`` member).
 
-    Descriptor texts are long, so the copy removal shuffles only the message
-    key and a 64-bit hash of the text; the texts themselves are reduced map
-    side to one per distinct descriptor before any shuffle.
+    Descriptor texts are long, so copies are counted once by shuffling only
+    the message key and a 64-bit hash of the text; the texts themselves are
+    reduced map side to one per distinct descriptor before any shuffle.
     """
     text = message_text()
     schema_text = F.get_json_object(text, "$.schema")
@@ -65,13 +65,14 @@ def descriptor_counts(messages: DataFrame) -> DataFrame:
             .where(F.col("has_schema") & _is_json_object(F.col("schema_text")))
             .withColumn("h", F.xxhash64("schema_text"))
             .withColumn("len", F.length("schema_text")))
-    counts = (base.select(*MESSAGE_KEY, "h", "len", "has_payload")
-              .dropDuplicates(MESSAGE_KEY)
-              .groupBy("h", "len")
-              .agg(F.count(F.lit(1)).alias("n_messages"),
-                   F.sum(F.col("has_payload").cast("long")).alias("n_enveloped")))
-    texts = base.groupBy("h", "len").agg(F.min("schema_text").alias("schema_text"))
-    joined = counts.join(texts, ["h", "len"])
+    # One pass: distinct message keys are counted per descriptor hash (the
+    # distinct aggregate shuffles only hashes and keys), while the text is
+    # reduced map side to one copy per descriptor and task.
+    key = F.struct(*MESSAGE_KEY)
+    joined = (base.groupBy("h", "len")
+              .agg(F.count_distinct(key).alias("n_messages"),
+                   F.count_distinct(F.when(F.col("has_payload"), key)).alias("n_enveloped"),
+                   F.min("schema_text").alias("schema_text")))
     # Distinct raw descriptors are normally a handful: their totals are
     # collected once and canonicalised on the driver.  Past
     # DRIVER_DESCRIPTOR_LIMIT (a producer stamping each message with its own

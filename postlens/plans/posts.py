@@ -15,7 +15,7 @@ from postlens.sources.tables import read_table, spread, write_table
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored message table of the post topic."""
     ensure_utc(spark)
-    return spread(read_table(spark, data_dir, "post_messages"))
+    return spread(read_table(spark, data_dir, "post_messages"), "msg_partition", "msg_offset")
 
 
 def discover_envelope_schema(spark: SparkSession, data_dir: str) -> DataFrame:

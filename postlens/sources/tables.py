@@ -113,15 +113,16 @@ def read_snapshot_by_mtime(spark: SparkSession, folder: str, fmt: str = "csv",
     return reader.load(path)
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give CPU-heavy row work (JSON parsing, text chains) every core.
 
     A large input already scans as many partitions and is returned as is.
-    A small one (few files or row groups) is repartitioned to the cluster's
-    default parallelism.  The partition count is explicit, so adaptive
-    execution does not coalesce it back into one task by byte size.
+    A small one (few files or row groups) is hash-partitioned on ``keys``
+    to the cluster's default parallelism: the explicit count keeps adaptive
+    execution from coalescing it back into one task by byte size, and a
+    later aggregate on the same keys reuses this partitioning.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
