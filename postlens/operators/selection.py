@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from postlens.operators import topics as tp
 from postlens.session import ship_package
 
+# Most topic-model fits submitted at once during tuning.
+MAX_CONCURRENT_FITS = 32
 # Largest feature dimension whose d x d statistics are solved on the driver.
 MAX_DISCRIMINANT_DIM = 6000
 
@@ -264,7 +266,10 @@ def heldout_perplexity(vectors: DataFrame, folds: DataFrame, ks, key: str = "hea
         model = tp.fit_topics(train, k, max_iter=max_iter, seed=seed)
         return (int(k), int(r), int(f), float(model.logPerplexity(test)))
 
-    workers = parallelism or max(2, spark.sparkContext.defaultParallelism)
+    # Each fit is a chain of small jobs whose latency is mostly scheduling,
+    # so running about two fits per core keeps the executors busy.
+    workers = parallelism or min(len(plan), max(2, 2 * spark.sparkContext.defaultParallelism),
+                                 MAX_CONCURRENT_FITS)
     try:
         with ThreadPoolExecutor(max_workers=workers) as pool:
             rows = list(pool.map(one, plan))

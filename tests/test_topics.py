@@ -145,3 +145,21 @@ def test_principal_coordinates_preserve_distances(spark):
     pts = {r.topic: (r.x, r.y) for r in rp.principal_coordinates(spark, d, prev).collect()}
     for a, b in [(0, 1), (0, 2), (1, 2)]:
         assert math.isclose(math.dist(pts[a], pts[b]), 1.0, rel_tol=1e-6)
+
+
+def test_heldout_perplexity_and_choice(spark, planted):
+    from postlens.operators import selection as sel
+    _, train, test = planted
+    vectors = train.unionByName(test)
+    folds = sel.stratified_folds(vectors, "headline_id", None, folds=3, repeats=1, seed=1)
+    sizes = [r["count"] for r in folds.groupBy("fold").count().collect()]
+    assert max(sizes) - min(sizes) <= 1 and sum(sizes) == 500
+    heldout = sel.heldout_perplexity(vectors, folds, (2, 5), max_iter=5).collect()
+    assert sorted((r.k, r.fold) for r in heldout) == [(k, f) for k in (2, 5) for f in range(3)]
+    assert all(r.log_perplexity > 0 for r in heldout)
+    means = {}
+    for r in heldout:
+        means.setdefault(r.k, []).append(r.log_perplexity)
+    best = min(means, key=lambda k: (sum(means[k]) / 3, k))
+    chosen = sel.choose_topic_count(spark.createDataFrame(heldout)).where("is_best").collect()
+    assert [r.k for r in chosen] == [best]
