@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from postlens.operators import topics as tp
 from postlens.session import ship_package
 
+# Most tasks computing discriminant statistics, each emitting a d x d partial.
+MAX_STATISTICS_TASKS = 64
 # Most topic-model fits submitted at once during tuning.
 MAX_CONCURRENT_FITS = 32
 # Largest feature dimension whose d x d statistics are solved on the driver.
@@ -113,10 +115,12 @@ def sufficient_statistics(docs: DataFrame, d: int, co_locate_groups: bool = Fals
                          f"{MAX_DISCRIMINANT_DIM}; raise min_df to shrink the vocabulary")
     ship_package(docs.sparkSession)
     spark = docs.sparkSession
-    # With several groups (folds), co-locate each group's documents so a
-    # task holds about one d x d buffer instead of one per group.
-    if co_locate_groups:
-        docs = docs.repartition(max(spark.sparkContext.defaultParallelism, 1), "group")
+    # Every statistics task emits a dense d x d partial, so the number of
+    # tasks is bounded (the documents are sparse rows and cheap to move).
+    # With several groups (folds), each group's documents are co-located so
+    # a task holds about one d x d buffer instead of one per group.
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, MAX_STATISTICS_TASKS))
+    docs = docs.repartition(tasks, "group") if co_locate_groups else docs.repartition(tasks)
     partial = docs.mapInPandas(_stats_rows(d),
                                "group string, kind string, idx int, n long, v array<double>")
     summed = (partial.groupBy("group", "kind", "idx")
