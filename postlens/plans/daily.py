@@ -33,7 +33,7 @@ def run_daily_analysis(spark: SparkSession, data_dir: str,
     written = []
 
     messages = posts.messages(spark, data_dir)
-    schema = dec.discover_payload_schema(messages)
+    schema = posts.payload_schema(spark, data_dir)
     archive = write_table(
         dec.decode_posts(messages, schema).withColumn("publish_date", F.to_date("created_time")),
         f"{out}/ingest/archive", partition_by=["publish_date"])

@@ -4,12 +4,16 @@ mentions, copies, trends and republishing."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postlens.operators import decode as dec
 from postlens.operators import trends as tr
 from postlens.session import ensure_utc, scratch_dir
 from postlens.sources.messages import publish_posts
-from postlens.sources.tables import read_table, spread, write_table
+from postlens.sources.tables import read_table, spread, table_signature, write_table
+
+
+_SCHEMAS: dict = {}
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +22,21 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "post_messages"), "msg_partition", "msg_offset")
 
 
+def payload_schema(spark: SparkSession, data_dir: str) -> StructType:
+    """The payload schema the topic's envelopes declare most often.
+
+    Discovery reads the whole topic once; the result is remembered for the
+    same input files (path, size, modification time) within this process,
+    so jobs run one after another do not repeat the pass.
+    """
+    key = table_signature(data_dir, ["post_messages"])
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        schema = dec.discover_payload_schema(messages(spark, data_dir))
+        _SCHEMAS[key] = schema
+    return schema
+
+
 def discover_envelope_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields of the payload schema the topic's envelopes declare most often."""
     return dec.envelope_schema_fields(spark, messages(spark, data_dir))
@@ -30,13 +49,13 @@ def schema_descriptor_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat post row per decodable message."""
-    return dec.decode_posts(messages(spark, data_dir))
+    return dec.decode_posts(messages(spark, data_dir), payload_schema(spark, data_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Messages that give no post, with the reason, written to their own table."""
-    bad = dec.quarantine_bad_messages(messages(spark, data_dir))
+    bad = dec.quarantine_bad_messages(messages(spark, data_dir), payload_schema(spark, data_dir))
     path = out_dir or scratch_dir(spark, "quarantine")
     write_table(bad, path)
     return spark.read.parquet(path)
@@ -44,12 +63,12 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str,
 
 def hashtag_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hashtag occurrence of every decoded post."""
-    return dec.hashtag_mentions(messages(spark, data_dir))
+    return dec.hashtag_mentions(messages(spark, data_dir), payload_schema(spark, data_dir))
 
 
 def deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post id with its earliest delivery and number of deliveries."""
-    return dec.deduplicate_posts(messages(spark, data_dir))
+    return dec.deduplicate_posts(messages(spark, data_dir), payload_schema(spark, data_dir))
 
 
 def windowed_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +98,15 @@ def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay of posts per event hour, to choose the lateness bound."""
-    posts = dec.decode_posts(messages(spark, data_dir), keep=["msg_ts"])
+    posts = dec.decode_posts(messages(spark, data_dir), payload_schema(spark, data_dir),
+                             keep=["msg_ts"])
     return tr.arrival_delay_profile(posts)
 
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per hashtag with bounded error and memory."""
-    posts = dec.decode_posts(messages(spark, data_dir), with_author=True)
+    posts = dec.decode_posts(messages(spark, data_dir), payload_schema(spark, data_dir),
+                             with_author=True)
     mentions = dec.explode_hashtags(posts, carry=["author_id"])
     return tr.approx_hashtag_reach(mentions)
 
@@ -97,7 +118,8 @@ def republish_filtered_posts(spark: SparkSession, data_dir: str,
     The folder holds one ``value`` column of bytes, the shape a topic sink
     takes; ``post_id`` is kept alongside for inspection.
     """
-    out = dec.republish_filtered_posts(messages(spark, data_dir))
+    out = dec.republish_filtered_posts(messages(spark, data_dir),
+                                       payload_schema(spark, data_dir))
     path = out_dir or scratch_dir(spark, "republish")
     write_table(out, f"{path}/kept")
     kept = spark.read.parquet(f"{path}/kept")

@@ -9,9 +9,8 @@ from postlens.operators import features as fe
 from postlens.operators import selection as sel
 from postlens.operators import text as tx
 from postlens.plans import corpus as cp
-from postlens.plans.topics import _input_signature
 from postlens.session import scratch_dir
-from postlens.sources.tables import read_table, write_table
+from postlens.sources.tables import read_table, table_signature, write_table
 
 FOLDS = 10
 REPEATS = 3
@@ -138,7 +137,7 @@ def discriminant_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heldout_topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out log perplexity per topic count, repeat and fold on the tuning sample."""
-    key = (_input_signature(data_dir, ["headlines", "lemma_lexicon"]), id(spark))
+    key = (table_signature(data_dir, ["headlines", "lemma_lexicon"]), id(spark))
     cached = _HELDOUT.get(key)
     if cached is not None:
         return spark.createDataFrame(cached, "k int, repeat int, fold int, log_perplexity double")

@@ -3,8 +3,6 @@ the written topic report, stand-in topics from labels, and the topic map."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -15,7 +13,7 @@ from postlens.operators import text as tx
 from postlens.operators import topics as tp
 from postlens.plans import corpus as cp
 from postlens.session import scratch_dir
-from postlens.sources.tables import read_table, table_path, write_table
+from postlens.sources.tables import read_table, table_signature, write_table
 
 VOCAB_SIZE = 500
 MIN_DF = 3
@@ -26,19 +24,6 @@ _MODELS: dict = {}
 _INPUTS: dict = {}
 
 
-def _input_signature(data_dir: str, names) -> tuple:
-    """Identity of the input tables (path, size, modification time) for memoising."""
-    sig = []
-    for name in names:
-        path = table_path(data_dir, name)
-        try:
-            st = os.stat(path)
-            sig.append((os.path.realpath(path), st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((path, None, None))
-    return tuple(sig)
-
-
 class TopicInputs:
     """Stemmed tokens, vocabulary, long-form counts and count vectors of the corpus."""
 
@@ -77,7 +62,7 @@ def fitted_model(spark: SparkSession, data_dir: str, k: int | None = None
     """Fit (or reuse within this process) the topic model on the whole corpus."""
     if k is None:
         k = chosen_topic_count(spark, data_dir)
-    sig = (_input_signature(data_dir, ["headlines"]), id(spark))
+    sig = (table_signature(data_dir, ["headlines"]), id(spark))
     inputs = _INPUTS.get(sig)
     if inputs is None:
         for old in _INPUTS.values():

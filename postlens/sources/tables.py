@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_signature(base_dir: str, names) -> tuple:
+    """Identity of stored tables (real path, size, modification time).
+
+    Used to remember small derived results (a discovered schema, a chosen
+    topic count) for as long as the input files stay the same.
+    """
+    sig = []
+    for name in names:
+        path = table_path(base_dir, name)
+        try:
+            st = os.stat(path)
+            sig.append((os.path.realpath(path), st.st_size, st.st_mtime_ns))
+        except OSError:
+            sig.append((path, None, None))
+    return tuple(sig)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
                fmt: str = "parquet") -> DataFrame:
     """Batch scan of a stored table; column pruning and filters reach the scan."""
