@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     # RocksDB keeps it off-heap and on local disk, checkpointed as usual.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit only each batch's state changes instead of a full snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
