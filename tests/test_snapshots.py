@@ -45,3 +45,14 @@ def test_newest_export_by_mtime_with_key_tie(spark):
     assert [(r.post_id, r.event_time) for r in got] == [(2, None)]
     one = snap.newest_snapshot_rows(df.where("post_id = 1")).first()
     assert one.event_time == dt.datetime(2018, 10, 10, 20, 19, 24)
+
+
+def test_dashboard_writes_its_side_tables(spark, odd):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="dashboard-", dir="/tmp")
+    plan.dashboard_from_snapshot(spark, odd, out_dir=out)
+    top = spark.read.parquet(f"{out}/top_hashtags")
+    summary = spark.read.parquet(f"{out}/summary")
+    assert sorted(map(tuple, top.collect())) == \
+        sorted(map(tuple, plan.snapshot_top_hashtags(spark, odd).collect()))
+    assert summary.collect() == plan.dashboard_summary(spark, odd).collect()

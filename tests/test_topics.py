@@ -163,3 +163,17 @@ def test_heldout_perplexity_and_choice(spark, planted):
     best = min(means, key=lambda k: (sum(means[k]) / 3, k))
     chosen = sel.choose_topic_count(spark.createDataFrame(heldout)).where("is_best").collect()
     assert [r.k for r in chosen] == [best]
+
+
+def test_topic_report_writes_every_table(spark, odd):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="report-", dir="/tmp")
+    plan.fit_topic_report(spark, odd, k=3, out_dir=out)
+    tables = {name: spark.read.parquet(f"{out}/{name}") for name in
+              ["topic_term_weights", "document_topics", "doc_lengths", "vocabulary",
+               "fit_scores", "top_words", "prevalence"]}
+    vocab = tables["vocabulary"]
+    assert vocab.count() == tables["topic_term_weights"].count() / 3
+    counts = {r.term: r.tf for r in cplan.term_counts(spark, odd).collect()}
+    assert all(r.term_frequency == counts[r.term] for r in vocab.collect())
+    assert tables["fit_scores"].count() == 1 and tables["top_words"].count() == 30
