@@ -147,3 +147,18 @@ def test_republish_keeps_english_posts_with_tracked_word(spark, messages):
     assert decoded["text"] == "a post"
     none = dec.republish_filtered_posts(messages, schema, track=("zebra",)).count()
     assert none == 0
+
+
+def test_republished_values_match_decoded_posts(spark, messages):
+    schema = dec.discover_payload_schema(messages)
+    decoded = {}
+    for r in dec.decode_posts(messages, schema).collect():
+        decoded.setdefault(r.id, []).append(r)
+    for row in dec.republish_filtered_posts(messages, schema).collect():
+        value = json.loads(bytes(row.value).decode("utf-8"))
+        tags = (value.get("entities") or {}).get("hashtags")
+        seen = (value.get("id"), value.get("text"), value.get("lang"),
+                (value.get("user") or {}).get("location"),
+                None if tags is None else [None if t is None else t.get("text") for t in tags])
+        assert row.post_id == value.get("id")
+        assert seen in [(p.id, p.text, p.lang, p.location, p.hashtags) for p in decoded[row.post_id]]
