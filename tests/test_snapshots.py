@@ -56,3 +56,22 @@ def test_dashboard_writes_its_side_tables(spark, odd):
     assert sorted(map(tuple, top.collect())) == \
         sorted(map(tuple, plan.snapshot_top_hashtags(spark, odd).collect()))
     assert summary.collect() == plan.dashboard_summary(spark, odd).collect()
+
+
+def test_location_leader_ties_and_map_label(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, "b", "Oslo", 0, 10.0, 60.0, "k", t), (2, "a", "Oslo", 0, None, None, "k", t),
+            (3, "b", "Oslo", 0, 12.0, 62.0, "k", t), (4, "a", "Oslo", 0, None, None, "k", t),
+            (5, "Z", None, 0, None, None, "k", t), (6, None, "Lima", 0, None, None, "k", t)]
+    df = spark.createDataFrame(rows, "post_id bigint, hashtag string, location string, "
+                                     "created_time bigint, long_ double, lat double, "
+                                     "snapshot_key string, snapshot_modified timestamp")
+    tagged = snap.tagged_rows(snap.newest_snapshot_rows(df))
+    leaders = {r.location: (r.hashtag, r.n_in_hashtag, r.share)
+               for r in snap.location_top_hashtag(tagged).collect()}
+    assert leaders == {"Oslo": ("a", 2, 0.5), "": ("Z", 1, 1.0)}
+    points = {(r.location, r.hashtag): r for r in snap.location_map_points(tagged).collect()}
+    oslo = points[("Oslo", "b")]
+    assert (oslo.n_in_hashtag, oslo.n_mentions, oslo.lon, oslo.lat) == (2, 4, 11.0, 61.0)
+    assert oslo.label == "4<br>Twits in Oslo"
+    assert points[("", "Z")].lon is None and points[("", "Z")].label == "1<br>Twits in "
