@@ -15,3 +15,10 @@ def test_reach_within_error_bounds(spark, sf001):
     errors = [abs(approx[k] - v) / v for k, v in exact.items()]
     assert max(errors) <= 0.25
     assert sum(e <= 0.10 for e in errors) >= 0.95 * len(errors)
+
+
+def test_each_timed_mention_lands_in_one_hour_and_two_slides(spark, odd):
+    timed = posts.hashtag_mentions(spark, odd).where("created_time IS NOT NULL").count()
+    hourly = posts.hourly_hashtag_counts(spark, odd).agg(F.sum("n")).first()[0]
+    sliding = posts.windowed_hashtag_counts(spark, odd).agg(F.sum("n")).first()[0]
+    assert hourly == timed and sliding == 2 * timed
