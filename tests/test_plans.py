@@ -32,3 +32,9 @@ def test_trend_counts_parse_once_and_combine_before_the_shuffle(spark, sf001):
 def test_top_hashtags_use_a_bounded_top_k(spark, sf001):
     text = plan(posts.top_hashtags(spark, sf001))
     assert "TakeOrderedAndProject" in text or "limit=10" in text.replace(" ", "")
+
+
+def test_stemmer_runs_as_an_arrow_batched_udf(spark, sf001):
+    from postlens.plans import corpus
+    text = plan(corpus.stem_corpus(spark, sf001))
+    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
