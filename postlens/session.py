@@ -85,7 +85,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """Return a fresh folder for job outputs, checkpoints and stream state.
+    """Name a fresh folder for job outputs, checkpoints and stream state.
+
+    Spark creates it when it first writes there, in whatever store it lies.
 
     The folder lives under the shared checkpoint directory that the cluster
     names in ``spark.checkpoint.dir``.  Only when that is unset and Spark runs
@@ -94,12 +96,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     raises, because a machine-local folder would not be visible to executors.
     """
     base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set = set()
