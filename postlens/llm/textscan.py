@@ -139,3 +139,14 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         keep[first] = True
     n_shingles = np.where(count >= size, count - size + 1, np.minimum(count, 1))
     return runs[keep], np.concatenate([[0], np.cumsum(n_shingles)])
+
+
+def distinct_within(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of each text, and the texts' bounds in them."""
+    hashes = hashes.copy()
+    for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        hashes[begin:end].sort()
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[bounds[:-1][bounds[:-1] < len(hashes)]] = True
+    return hashes[new], np.concatenate([[0], np.cumsum(new)])[bounds]
