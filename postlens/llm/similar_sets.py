@@ -29,6 +29,7 @@ N_FREQUENT = 1 << 16
 _COUNTED = 1 << 22
 _LOCAL_COUNT = 4
 _SKETCH = 4
+_MARKS = 1 << 23
 
 
 def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -107,16 +108,36 @@ def describe_sets(texts: DataFrame, size: int, percent: int, frequent: np.ndarra
     return texts.withColumn("set", describe("text")).drop("text").select("*", "set.*").drop("set")
 
 
-def full_sets(texts: DataFrame, size: int) -> DataFrame:
-    """Replace ``text`` by its whole ``shingles``."""
-    @F.arrow_udf("array<bigint>")
-    def shingles(column: pa.Array) -> pa.Array:
-        parts = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own.view(np.int64)))
-                 for piece in text_slices(column)
-                 for own, bounds in [distinct_within(*shingle_hashes(scan_words(piece), size))]]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+def full_sets(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``row, shingles`` with the whole sets of those ``rows`` whose numbers are ``wanted``.
 
-    return texts.withColumn("shingles", shingles("text")).drop("text")
+    Texts are scanned where they lie and never shuffled: a bitmap of fixed
+    size marks the wanted rows, and an exact join drops the few others that
+    share a bit with them.
+    """
+    slot = F.pmod(F.xxhash64("row"), F.lit(_MARKS))
+    marks = np.zeros(_MARKS, bool)
+    bitmaps = (wanted.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    for bucket, bits in bitmaps.collect():
+        own = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+        marks[(bucket - 1) * len(own):bucket * len(own)] = own
+    shared = rows.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+    def scan(batches):
+        marked = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            chosen = pa.array(np.flatnonzero(marked[batch.column("slot").to_numpy()]))
+            texts, numbers = batch.column("text").take(chosen), batch.column("row").take(chosen)
+            for piece in text_slices(texts):
+                own, bounds = distinct_within(*shingle_hashes(scan_words(piece), size))
+                yield pa.RecordBatch.from_arrays(
+                    [numbers.slice(piece.row, len(bounds) - 1),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own.view(np.int64)))],
+                    ["row", "shingles"])
+
+    sets = rows.select("row", slot.alias("slot"), "text").mapInArrow(scan, "row bigint, shingles array<bigint>")
+    return sets.join(wanted, "row", "left_semi")
 
 
 def _max_difference(percent: int) -> Column:
@@ -141,7 +162,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Dat
     """The linked ones of the class pairs ``a, b``, with the number of elements in which they differ."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     path = scratch_dir(pairs.sparkSession, "sets")
-    full_sets(rows.select("row", "text").join(wanted, "row", "left_semi"), size).write.parquet(path)
+    full_sets(rows, wanted, size).write.parquet(path)
     sets = pairs.sparkSession.read.parquet(path)
     joined = (pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("of_a")), "a")
               .join(sets.select(F.col("row").alias("b"), F.col("shingles").alias("of_b")), "b"))
