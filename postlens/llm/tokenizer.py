@@ -58,7 +58,8 @@ class WordEncoder:
         end = np.flatnonzero(~before & (gap | cut))
         return start, end
 
-    def encode_slice(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(self, piece: TextSlice) -> tuple:
+        """Pieces of a slice with their lengths in ids; those not in the table are encoded and stored."""
         start, end = self.pieces(piece)
         keys = span_hashes(piece.data, start, end) | np.uint64(1)
         slot = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
@@ -71,28 +72,43 @@ class WordEncoder:
         encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)] if words else []
         new_length = np.fromiter(map(len, encoded), np.int64, len(encoded))
         new_ids = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(new_length.sum()))
+        length[missing] = new_length[which]
+        return start, length, slot, known, missing, which, new, new_length, new_ids
+
+    def _store(self, new: np.ndarray, new_length: np.ndarray, new_ids: np.ndarray) -> None:
         new_start = np.cumsum(new_length) - new_length
-        length[missing] = new_length[which] if len(new) else 0
+        keep = np.flatnonzero(new_length <= SLOT_IDS)
+        slot, last = np.unique((new[keep] >> np.uint64(64 - SLOT_BITS)).astype(np.int64), return_index=True)
+        keep = keep[last]
+        self._key[slot], self._length[slot] = new[keep], new_length[keep]
+        for place in range(SLOT_IDS):
+            some = new_length[keep] > place
+            self._ids[slot[some], place] = new_ids[new_start[keep[some]] + place]
+
+    def count_slice(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """Byte start of each piece of a slice and the number of ids that it becomes."""
+        start, length, _, _, _, _, *fresh = self._look_up(piece)
+        self._store(*fresh)
+        return start, length
+
+    def count_text(self, text: bytes) -> int:
+        """Number of ids of one short text."""
+        return len(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
+    def encode_slice(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a slice, and each text's bounds in them."""
+        start, length, slot, known, missing, which, new, new_length, new_ids = self._look_up(piece)
         at = np.cumsum(length) - length
         out = np.empty(int(length.sum()), np.uint32)
         known = np.flatnonzero(known)
         for place in range(SLOT_IDS):
             known = known[length[known] > place]
             out[at[known] + place] = self._ids[slot[known], place]
-        if len(missing):
-            own = length[missing]
-            within = np.arange(int(own.sum())) - np.repeat(np.cumsum(own) - own, own)
-            out[np.repeat(at[missing], own) + within] = new_ids[np.repeat(new_start[which], own) + within]
-
-        keep = np.flatnonzero(new_length <= SLOT_IDS)
-        slot = (new[keep] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        slot, last = np.unique(slot, return_index=True)
-        keep = keep[last]
-        self._key[slot], self._length[slot] = new[keep], new_length[keep]
-        for place in range(SLOT_IDS):
-            some = new_length[keep] > place
-            self._ids[slot[some], place] = new_ids[new_start[keep[some]] + place]
+        own = length[missing]
+        within = np.arange(int(own.sum())) - np.repeat(np.cumsum(own) - own, own)
+        new_start = np.cumsum(new_length) - new_length
+        out[np.repeat(at[missing], own) + within] = new_ids[np.repeat(new_start[which], own) + within]
+        self._store(new, new_length, new_ids)
         return out, np.append(at, len(out))[np.searchsorted(start, piece.bounds)]
 
 
