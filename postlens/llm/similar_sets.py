@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
+from postlens.llm.marks import collect_marks, is_marked, slot_of
 from postlens.llm.textscan import distinct_within, mix, scan_words, shingle_hashes, text_slices
 from postlens.session import scratch_dir, ship_package
 
@@ -29,7 +30,7 @@ N_FREQUENT = 1 << 16
 _COUNTED = 1 << 22
 _LOCAL_COUNT = 4
 _SKETCH = 4
-_MARKS = 1 << 23
+_MARK_BITS = 23
 
 
 def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -115,19 +116,12 @@ def full_sets(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     size marks the wanted rows, and an exact join drops the few others that
     share a bit with them.
     """
-    slot = F.pmod(F.xxhash64("row"), F.lit(_MARKS))
-    marks = np.zeros(_MARKS, bool)
-    bitmaps = (wanted.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-    for bucket, bits in bitmaps.collect():
-        own = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
-        marks[(bucket - 1) * len(own):bucket * len(own)] = own
-    shared = rows.sparkSession.sparkContext.broadcast(np.packbits(marks))
+    marks = collect_marks(wanted.select(slot_of("row", _MARK_BITS)), _MARK_BITS)
+    shared = rows.sparkSession.sparkContext.broadcast(marks)
 
     def scan(batches):
-        marked = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            chosen = pa.array(np.flatnonzero(marked[batch.column("slot").to_numpy()]))
+            chosen = pa.array(np.flatnonzero(is_marked(shared.value, batch.column("slot").to_numpy())))
             texts, numbers = batch.column("text").take(chosen), batch.column("row").take(chosen)
             for piece in text_slices(texts):
                 own, bounds = distinct_within(*shingle_hashes(scan_words(piece), size))
@@ -136,7 +130,7 @@ def full_sets(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own.view(np.int64)))],
                     ["row", "shingles"])
 
-    sets = rows.select("row", slot.alias("slot"), "text").mapInArrow(scan, "row bigint, shingles array<bigint>")
+    sets = rows.select("row", slot_of("row", _MARK_BITS).alias("slot"), "text").mapInArrow(scan, "row bigint, shingles array<bigint>")
     return sets.join(wanted, "row", "left_semi")
 
 
