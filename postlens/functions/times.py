@@ -12,7 +12,9 @@ TWEET_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 # ISO-8601 date-time with optional seconds, fraction and zone.
 ISO_TIME_RE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?"
                r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
-EPOCH_MS_RE = r"^-?[0-9]{1,15}$"
+EPOCH_MS_RE = r"^-?[0-9]+$"
+# A timestamp holds microseconds in 64 bits.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
 def parse_created_at(col: Column | str) -> Column:
@@ -24,7 +26,8 @@ def parse_created_at(col: Column | str) -> Column:
     """
     s = F.col(col) if isinstance(col, str) else col
     s = s.cast("string")
-    return (F.when(s.rlike(EPOCH_MS_RE), F.timestamp_millis(s.cast("bigint")))
+    ms = s.try_cast("bigint")
+    return (F.when(s.rlike(EPOCH_MS_RE), F.timestamp_millis(F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), ms)))
              .when(s.rlike(TWEET_TIME_RE),
                    F.try_to_timestamp(F.substring(s, 5, 1000), F.lit(TWEET_TIME_FORMAT)))
              .when(s.rlike(ISO_TIME_RE), F.try_to_timestamp(F.regexp_replace(s, ",", ".")))

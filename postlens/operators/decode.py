@@ -32,8 +32,12 @@ def message_text(value: Column | str = "msg_value") -> Column:
 
 
 def _is_json_object(text: Column) -> Column:
-    # json_object_keys is null unless the whole text parses as one JSON object.
-    return F.json_object_keys(text).isNotNull()
+    # JSON functions stop at the end of the first value, so that trailing text
+    # would go unseen.  Inside brackets it makes a longer or broken array, and
+    # inside an object it breaks that object.
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & in_array & in_object, F.lit(False))
 
 
 @F.pandas_udf(StringType())
@@ -57,7 +61,7 @@ def descriptor_counts(messages: DataFrame) -> DataFrame:
     schema_text = F.get_json_object(text, "$.schema")
     keys = F.json_object_keys(text)
     base = (messages
-            .where(F.col("msg_value").isNotNull() & F.is_valid_utf8(text))
+            .where(F.col("msg_value").isNotNull() & F.is_valid_utf8(text) & _is_json_object(text))
             .select(*MESSAGE_KEY,
                     schema_text.alias("schema_text"),
                     F.coalesce(F.array_contains(keys, "payload"), F.lit(False)).alias("has_payload"),
@@ -180,7 +184,7 @@ def parse_payload(messages: DataFrame, payload_schema: StructType) -> DataFrame:
     return messages.select(
         "*",
         valid.alias("valid_utf8"),
-        F.when(valid, parsed.getField("payload")).alias("payload"))
+        F.when(valid & _is_json_object(text), parsed.getField("payload")).alias("payload"))
 
 
 def project_post_fields(parsed: DataFrame, payload_schema: StructType,
@@ -257,8 +261,8 @@ def decode_posts(messages: DataFrame, payload_schema: StructType | None = None,
     return posts.where(F.col("__ok")).drop("__ok")
 
 
-def quarantine_bad_messages(messages: DataFrame,
-                            payload_schema: StructType | None = None) -> DataFrame:
+def quarantine_bad_messages(messages: DataFrame, payload_schema: StructType | None = None,
+                            dedupe: bool = True) -> DataFrame:
     """Every message that yields no post, with the first reason that applies.
 
     Reasons: ``null`` (no value), ``encoding`` (not valid UTF-8),
@@ -275,7 +279,7 @@ def quarantine_bad_messages(messages: DataFrame,
               .otherwise("no_envelope"))
     bad = parsed.select("msg_partition", "msg_offset", "msg_ts", reason.alias("reason"),
                         F.col("msg_value").alias("raw"))
-    return distinct_messages(bad)
+    return distinct_messages(bad) if dedupe else bad
 
 
 def explode_hashtags(posts: DataFrame, keep: list[str] | None = None,

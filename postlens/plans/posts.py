@@ -29,7 +29,7 @@ def payload_schema(spark: SparkSession, data_dir: str) -> StructType:
     same input files (path, size, modification time) within this process,
     so jobs run one after another do not repeat the pass.
     """
-    key = table_signature(data_dir, ["post_messages"])
+    key = table_signature(spark, data_dir, ["post_messages"])
     schema = _SCHEMAS.get(key)
     if schema is None:
         schema = dec.discover_payload_schema(messages(spark, data_dir))

@@ -137,7 +137,7 @@ def discriminant_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heldout_topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out log perplexity per topic count, repeat and fold on the tuning sample."""
-    key = (table_signature(data_dir, ["headlines", "lemma_lexicon"]), id(spark))
+    key = (table_signature(spark, data_dir, ["headlines", "lemma_lexicon"]), id(spark))
     cached = _HELDOUT.get(key)
     if cached is not None:
         return spark.createDataFrame(cached, "k int, repeat int, fold int, log_perplexity double")

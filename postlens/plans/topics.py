@@ -62,7 +62,7 @@ def fitted_model(spark: SparkSession, data_dir: str, k: int | None = None
     """Fit (or reuse within this process) the topic model on the whole corpus."""
     if k is None:
         k = chosen_topic_count(spark, data_dir)
-    sig = (table_signature(data_dir, ["headlines"]), id(spark))
+    sig = (table_signature(spark, data_dir, ["headlines"]), id(spark))
     inputs = _INPUTS.get(sig)
     if inputs is None:
         for old in _INPUTS.values():

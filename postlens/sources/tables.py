@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -17,21 +15,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def table_signature(base_dir: str, names) -> tuple:
-    """Identity of stored tables (real path, size, modification time).
+def table_signature(spark: SparkSession, base_dir: str, names) -> tuple:
+    """Identity of stored tables: every file's path, size and modification time.
 
     Used to remember small derived results (a discovered schema, a chosen
     topic count) for as long as the input files stay the same.
     """
-    sig = []
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
     for name in names:
-        path = table_path(base_dir, name)
-        try:
-            st = os.stat(path)
-            sig.append((os.path.realpath(path), st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((path, None, None))
-    return tuple(sig)
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,

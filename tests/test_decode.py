@@ -162,3 +162,26 @@ def test_republished_values_match_decoded_posts(spark, messages):
                 None if tags is None else [None if t is None else t.get("text") for t in tags])
         assert row.post_id == value.get("id")
         assert seen in [(p.id, p.text, p.lang, p.location, p.hashtags) for p in decoded[row.post_id]]
+
+
+def test_only_a_single_json_object_decodes(spark):
+    from pyspark.sql.types import StructType
+
+    from postlens.operators import decode
+    # Made-up values: a sound message, then damaged forms of it.
+    good = '{"payload": {"id": 1}}'
+    values = [good, f" {good} ", f"{good} junk", f"{good}{good}", f"{good}}}", f"{good},{good}", f"[{good}]", f"{good}]"]
+    rows = spark.createDataFrame([(0, k, v.encode()) for k, v in enumerate(values)],
+                                 "msg_partition int, msg_offset long, msg_value binary").selectExpr("*", "current_timestamp() msg_ts")
+    schema = StructType().add("id", "long")
+    assert sorted(r.msg_offset for r in decode.decode_posts(rows, schema).collect()) == [0, 1]
+    bad = decode.quarantine_bad_messages(rows, schema).collect()
+    assert {(r.msg_offset, r.reason) for r in bad} == {(k, "malformed") for k in range(2, len(values))}
+
+
+def test_epoch_times_up_to_the_last_timestamp(spark):
+    from postlens.functions.times import parse_created_at
+    texts = ["1740787239000", "4000000000000000", "9223372036854775", "9223372036854776", "9" * 30, "-1000"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        parse_created_at("t").cast("double").alias("seconds")).collect()
+    assert [r.seconds and round(r.seconds, 2) for r in rows] == [1740787239.0, 4e12, 9223372036854.78, None, None, -1.0]

@@ -14,11 +14,11 @@ def read_schemas(text):
     return re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
 
 
-def test_snapshot_jobs_prune_columns_and_broadcast_the_newest_key(spark, sf001):
+def test_snapshot_jobs_prune_columns_and_push_the_newest_key(spark, sf001):
     text = plan(snapshots.location_counts(spark, sf001))
     schemas = read_schemas(text)
     assert schemas and all("created_time" not in s and "long_" not in s for s in schemas)
-    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert re.search(r"PushedFilters: [^\n]*EqualTo\(snapshot_key,", text)
     assert "partial_count" in text
 
 

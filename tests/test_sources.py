@@ -44,3 +44,13 @@ def test_vocab_term_frequency(spark):
     vocab = spark.createDataFrame([(0, "a"), (1, "zz")], "term_id int, term string")
     got = [(r.term_id, r.term, r.tf) for r in fe.vocab_term_frequency(tokens, vocab).collect()]
     assert got == [(0, "a", 3), (1, "zz", 0)]
+
+
+def test_table_signature_follows_the_files(spark, tmp_path):
+    from postlens.sources.tables import table_signature
+    path = f"{tmp_path}/t.parquet"
+    spark.range(5).write.parquet(path)
+    first = table_signature(spark, f"file://{tmp_path}", ["t"])
+    assert first and first == table_signature(spark, str(tmp_path), ["t"])
+    spark.range(6).write.mode("overwrite").parquet(path)
+    assert table_signature(spark, str(tmp_path), ["t"]) != first
