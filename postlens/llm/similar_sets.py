@@ -31,6 +31,7 @@ _COUNTED = 1 << 22
 _LOCAL_COUNT = 4
 _SKETCH = 4
 _MARK_BITS = 23
+_SHINGLE_BITS = 27
 
 
 def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -190,6 +191,15 @@ def join_similar(rows: DataFrame, size: int, percent: int) -> DataFrame:
         F.min_by(F.struct("sketch", "prefix"), "row").alias("s")).select("*", "s.*").drop("s"), "classes")
 
     entries = classes.select("node", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    # Most shingles belong to one class only; a bitmap of the others keeps those rows out of all further shuffles.
+    several = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    marks = spark.sparkContext.broadcast(collect_marks(several.select(slot_of("shingle", _SHINGLE_BITS)), _SHINGLE_BITS))
+
+    @F.arrow_udf("boolean")
+    def is_shared(slot: pa.Array) -> pa.Array:
+        return pa.array(is_marked(marks.value, slot.to_numpy()))
+
+    entries = entries.where(is_shared(slot_of("shingle", _SHINGLE_BITS)))
     lists = (entries.groupBy("shingle").agg(F.count("*").alias("length"), F.min(F.struct("pos", "n", "node")).alias("leader"))
              .where("length > 1"))
     entries = written(entries.join(lists.select("shingle", "leader"), "shingle")
