@@ -8,8 +8,8 @@ index join that uses relations between sets twice:
   sets the smaller one has their first common shingle within an inner block
   of positions, so outer blocks are never compared with each other; sizes and
   positions then bound the possible overlap.
-* Answers are derived from those of a similar set.  All classes of a list are
-  first compared with one leader.  Two classes whose differences from their
+* Answers are derived from those of a similar set.  Each class is first
+  compared with one leader, which alike classes share.  Two classes whose differences from their
   common leader are known need no comparison when the differences already
   decide; and classes that are connected are never compared at all.
 """
@@ -111,13 +111,12 @@ def describe_sets(texts: DataFrame, size: int, percent: int, frequent: np.ndarra
 
 
 def full_sets(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``row, shingles`` with the whole sets of those ``rows`` whose numbers are ``wanted``.
+    """``row, shingles`` with the whole sets of those ``rows`` whose numbers are in ``wanted``, and of a few others.
 
     Texts are scanned where they lie and never shuffled: a bitmap of fixed
-    size marks the wanted rows, and an exact join drops the few others that
-    share a bit with them.
+    size marks the wanted rows; others that share a bit with them come along.
     """
-    marks = collect_marks(wanted.select(slot_of("row", _MARK_BITS)), _MARK_BITS)
+    marks = collect_marks(wanted.select(slot_of(wanted.columns[0], _MARK_BITS)), _MARK_BITS)
     shared = rows.sparkSession.sparkContext.broadcast(marks)
 
     def scan(batches):
@@ -131,8 +130,8 @@ def full_sets(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own.view(np.int64)))],
                     ["row", "shingles"])
 
-    sets = rows.select("row", slot_of("row", _MARK_BITS).alias("slot"), "text").mapInArrow(scan, "row bigint, shingles array<bigint>")
-    return sets.join(wanted, "row", "left_semi")
+    return (rows.select("row", slot_of("row", _MARK_BITS).alias("slot"), "text")
+            .mapInArrow(scan, "row bigint, shingles array<bigint>"))
 
 
 def _max_difference(percent: int) -> Column:
@@ -154,13 +153,14 @@ def _may_link(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """The linked ones of the class pairs ``a, b``, with the number of elements in which they differ."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    path = scratch_dir(pairs.sparkSession, "sets")
-    full_sets(rows, wanted, size).write.parquet(path)
-    sets = pairs.sparkSession.read.parquet(path)
-    joined = (pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("of_a")), "a")
-              .join(sets.select(F.col("row").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    """The written class pairs ``a, b`` with the number of elements in which they differ, and whether they link.
+
+    Sets go straight from the scan into the joins.  Spark knows the size of
+    written pairs, so while they are few the sets of ``a`` meet them unshuffled.
+    """
+    of_a, of_b = (full_sets(rows, pairs.select(side), size).select(F.col("row").alias(side), F.col("shingles").alias(f"of_{side}"))
+                  for side in ("a", "b"))
+    joined = pairs.select("a", "b").join(of_a, "a").join(of_b, "b")
     common, total = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     return (joined.select("a", "b", common.alias("common"), total.alias("total"))
             .select("a", "b", (F.col("total") - 2 * F.col("common")).alias("differ"),
@@ -205,7 +205,7 @@ def join_similar(rows: DataFrame, size: int, percent: int) -> DataFrame:
     entries = written(entries.join(lists.select("shingle", "leader"), "shingle")
                       .join(classes.select("node", "sketch"), "node"), "entries")
 
-    # First, every class of a list against the list's leader.
+    # First, every class against one leader of its lists: that which most classes meet, so that alike classes share it.
     leaders = classes.select(F.col("node").alias("leader_node"), F.col("sketch").alias("leader_sketch"))
     own, leader = F.struct("node", "n", "pos", "sketch"), F.struct(
         F.col("leader.node"), F.col("leader.n"), F.col("leader.pos"), F.col("leader_sketch").alias("sketch"))
@@ -213,13 +213,23 @@ def join_similar(rows: DataFrame, size: int, percent: int) -> DataFrame:
              .select(F.when(F.col("n") <= F.col("leader.n"), own).otherwise(leader).alias("x"),
                      F.when(F.col("n") <= F.col("leader.n"), leader).otherwise(own).alias("y"), "node",
                      F.col("leader.node").alias("leader")))
-    answers = written(_verified(faced.where(_may_link(percent)).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-                                .distinct(), rows, size, percent), "answers")
+    faced = written(faced.where(_may_link(percent)).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "faced")
+    followers = faced.groupBy("b").agg(F.count("*").alias("followers"))
+    chosen = written(faced.join(followers, "b").groupBy("a").agg(F.max(F.struct("followers", "b"))["b"].alias("b")), "chosen")
+    answers = written(_verified(chosen, rows, size, percent), "answers")
     links = answers.where("linked").select("a", "b")
     roots = connected_components(links)
 
+    # Next, the other leaders of a class, where they are not connected with it by now.
+    of_a, of_b = (roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in ("a", "b"))
+    others = written(faced.join(chosen, ["a", "b"], "left_anti").join(of_a, "a", "left").join(of_b, "b", "left")
+                     .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), "others")
+    if not others.isEmpty():
+        more = written(_verified(others, rows, size, percent), "more-answers")
+        roots = connected_components(links.union(more.where("linked").select("a", "b")))
+
     # Then what is left: pairs of a list whose classes are not connected yet.
-    known = answers.groupBy(F.col("a").alias("node")).agg(F.min(F.struct("differ", "b")).alias("answer"))
+    known = answers.select(F.col("a").alias("node"), F.struct("differ", "b").alias("answer"))
     placed = (entries.join(roots, "node", "left").join(known, "node", "left")
               .select("shingle", "node", "n", "pos", "sketch", F.coalesce("root", "node").alias("root"), "answer"))
     sizes = placed.groupBy("shingle", "root").agg(F.count("*").alias("members"))
@@ -242,7 +252,7 @@ def join_similar(rows: DataFrame, size: int, percent: int) -> DataFrame:
     rest = written(unconnected(inner.where("root <> main"), placed)
                    .union(unconnected(inner.where("root = main"), placed.where("root <> main"))).distinct(), "rest")
     if not rest.isEmpty():
-        more = _verified(rest.where("not derived").select("a", "b"), rows, size, percent).where("linked").select("a", "b")
+        more = _verified(rest.where("not derived"), rows, size, percent).where("linked").select("a", "b")
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
                                      .union(rest.where("derived").select("a", "b")).union(more))
 
