@@ -30,6 +30,7 @@ N_FREQUENT = 1 << 16
 _COUNTED = 1 << 22
 _LOCAL_COUNT = 4
 _SKETCH = 4
+_LONG_SET = 512
 _MARK_BITS = 23
 _SHINGLE_BITS = 27
 
@@ -78,11 +79,16 @@ def _ordered_sets(piece, size: int, frequent: np.ndarray, rank: np.ndarray) -> t
 
 
 def describe_sets(texts: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """For each row: its set's size, two fingerprints, a parity sketch, and the shingles to index it by."""
+    """For each row: its set's size, two fingerprints, parity sketches, and the shingles to index it by.
+
+    A parity sketch tells which slots hold an odd number of elements.  That
+    of long sets is soon half full and decides nothing, so they have a wide
+    one too, with at least one bit for two elements.
+    """
     order = np.argsort(frequent)
     shared = texts.sparkSession.sparkContext.broadcast((frequent[order], order.astype(np.uint64)))
 
-    @F.arrow_udf("n bigint, fp1 bigint, fp2 bigint, sketch array<bigint>, prefix array<bigint>")
+    @F.arrow_udf("n bigint, fp1 bigint, fp2 bigint, sketch array<bigint>, wide array<bigint>, prefix array<bigint>")
     def describe(column: pa.Array) -> pa.Array:
         parts = []
         for piece in text_slices(column):
@@ -95,18 +101,24 @@ def describe_sets(texts: DataFrame, size: int, percent: int, frequent: np.ndarra
             odd = np.bincount(text * 64 * _SKETCH + (hashed & np.uint64(64 * _SKETCH - 1)).astype(np.int64),
                               minlength=n_texts * 64 * _SKETCH) & 1
             sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            n_bits = np.where(n >= _LONG_SET, 1 << np.log2(np.maximum(n, 1)).astype(np.int64), 0)
+            ends = np.cumsum(n_bits)
+            in_long = n_bits[text] > 0
+            slots = (ends - n_bits)[text[in_long]] + (hashed[in_long].astype(np.int64) & (n_bits[text[in_long]] - 1))
+            wide = np.packbits((np.bincount(slots, minlength=int(n_bits.sum())) & 1).astype(np.uint8)).view(np.int64)
             length = n - (percent * n + 99) // 100 + (n > 0)
             inside = np.arange(len(keys)) - bounds[text] < length[text]
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(n), *(pa.array(f.view(np.int64)) for f in fingerprints),
                  pa.ListArray.from_arrays(pa.array(np.arange(n_texts + 1) * _SKETCH, pa.int32()), pa.array(sketch)),
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends // 64]), pa.int32()), pa.array(wide)),
                  pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
                                           pa.array(keys[inside].view(np.int64)))],
-                names=["n", "fp1", "fp2", "sketch", "prefix"]))
+                names=["n", "fp1", "fp2", "sketch", "wide", "prefix"]))
         return pa.concat_arrays(parts) if parts else pa.array([], describe_type)
 
     describe_type = pa.struct([("n", pa.int64()), ("fp1", pa.int64()), ("fp2", pa.int64()),
-                               ("sketch", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))])
+                               ("sketch", pa.list_(pa.int64())), ("wide", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))])
     return texts.withColumn("set", describe("text")).drop("text").select("*", "set.*").drop("set")
 
 
@@ -152,6 +164,14 @@ def _may_link(percent: int) -> Column:
             & (F.col("x.n") <= F.col("y.n")) & (100 * F.col("x.n") >= percent * F.col("y.n")) & (bits <= _max_difference(percent)))
 
 
+def _not_ruled_out(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose wide sketches leave a link possible; sketches of different lengths rule nothing out."""
+    x, y = (classes.select(F.col("node").alias(side), F.struct("n", "wide").alias(name)) for side, name in (("a", "x"), ("b", "y")))
+    bits = F.aggregate(F.zip_with("x.wide", "y.wide", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, n: total + n)
+    return (pairs.join(x, "a").join(y, "b").where(F.coalesce(bits <= _max_difference(percent), F.lit(True)))
+            .select("a", "b"))
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The written class pairs ``a, b`` with the number of elements in which they differ, and whether they link.
 
@@ -188,7 +208,7 @@ def join_similar(rows: DataFrame, size: int, percent: int) -> DataFrame:
     classes = written(described.where("n > 0").groupBy(*key).agg(
         F.min("row").alias("node"), F.min("doc_id").alias("least_id"),
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"),
-        F.min_by(F.struct("sketch", "prefix"), "row").alias("s")).select("*", "s.*").drop("s"), "classes")
+        F.min_by(F.struct("sketch", "wide", "prefix"), "row").alias("s")).select("*", "s.*").drop("s"), "classes")
 
     entries = classes.select("node", "n", F.posexplode("prefix").alias("pos", "shingle"))
     # Most shingles belong to one class only; a bitmap of the others keeps those rows out of all further shuffles.
@@ -213,7 +233,8 @@ def join_similar(rows: DataFrame, size: int, percent: int) -> DataFrame:
              .select(F.when(F.col("n") <= F.col("leader.n"), own).otherwise(leader).alias("x"),
                      F.when(F.col("n") <= F.col("leader.n"), leader).otherwise(own).alias("y"), "node",
                      F.col("leader.node").alias("leader")))
-    faced = written(faced.where(_may_link(percent)).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "faced")
+    faced = faced.where(_may_link(percent)).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    faced = written(_not_ruled_out(faced, classes, percent), "faced")
     followers = faced.groupBy("b").agg(F.count("*").alias("followers"))
     chosen = written(faced.join(followers, "b").groupBy("a").agg(F.max(F.struct("followers", "b"))["b"].alias("b")), "chosen")
     answers = written(_verified(chosen, rows, size, percent), "answers")
@@ -252,7 +273,8 @@ def join_similar(rows: DataFrame, size: int, percent: int) -> DataFrame:
     rest = written(unconnected(inner.where("root <> main"), placed)
                    .union(unconnected(inner.where("root = main"), placed.where("root <> main"))).distinct(), "rest")
     if not rest.isEmpty():
-        more = _verified(rest.where("not derived"), rows, size, percent).where("linked").select("a", "b")
+        unsure = written(_not_ruled_out(rest.where("not derived").select("a", "b"), classes, percent), "unsure")
+        more = _verified(unsure, rows, size, percent).where("linked").select("a", "b")
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
                                      .union(rest.where("derived").select("a", "b")).union(more))
 

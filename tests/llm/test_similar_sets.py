@@ -36,7 +36,7 @@ def edited_copies(seed):
     rng = np.random.default_rng(seed)
     vocabulary = np.array([f"w{k}" for k in range(400)])
     texts = []
-    for length, copies in ((60, 60), (150, 40), (25, 30), (8, 10), (2, 4)):
+    for length, copies in ((1100, 25), (60, 60), (150, 40), (25, 30), (8, 10), (2, 4)):
         base = rng.choice(vocabulary, length)
         for _ in range(copies):
             own = base.copy()
