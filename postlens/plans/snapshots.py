@@ -48,6 +48,12 @@ def snapshot_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.snapshot_top_hashtags(_tagged(spark, data_dir), 10)
 
 
+def verify_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that each cumulative export gained and lost against the one before, to spot cut-off files."""
+    ensure_utc(spark)
+    return snap.compare_exports(read_table(spark, data_dir, "mention_snapshots"))
+
+
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest location-hashtag count and the latest event time of the newest export."""
     return snap.dashboard_summary(_tagged(spark, data_dir))
@@ -135,3 +141,17 @@ SELECT c.location, c.hashtag, c.n_in_hashtag, l.n_mentions, l.lon, l.lat,
        CAST(l.n_mentions AS VARCHAR) || '<br>' || 'Twits in ' || c.location AS label
 FROM c JOIN l USING (location)
 """
+
+VERIFY_EXPORTS_SQL = """
+WITH e AS (
+  SELECT snapshot_key, max(snapshot_modified) AS modified, count(*) AS n_rows, count(DISTINCT post_id) AS n_posts,
+         CAST(row_number() OVER (ORDER BY max(snapshot_modified), snapshot_key) AS INTEGER) AS position
+  FROM mention_snapshots WHERE snapshot_key IS NOT NULL GROUP BY snapshot_key),
+p AS (SELECT DISTINCT position, post_id FROM mention_snapshots JOIN e USING (snapshot_key) WHERE post_id IS NOT NULL)
+SELECT snapshot_key, modified, position, n_rows, n_posts,
+       (SELECT count(*) FROM p WHERE p.position = e.position
+          AND post_id NOT IN (SELECT post_id FROM p AS q WHERE q.position = e.position - 1)) AS n_new,
+       (SELECT count(*) FROM p WHERE p.position = e.position - 1
+          AND post_id NOT IN (SELECT post_id FROM p AS q WHERE q.position = e.position)) AS n_lost
+FROM e
+"""

@@ -4,7 +4,7 @@
 import pytest
 
 from oracle import assert_same, duck
-from postlens.plans import corpus, posts
+from postlens.plans import corpus, posts, snapshots
 
 JOBS = [
     (posts.decode_posts, posts.DECODE_POSTS_SQL),
@@ -19,6 +19,7 @@ JOBS = [
     (posts.arrival_delay_profile, posts.ARRIVAL_DELAY_PROFILE_SQL),
     (posts.hashtag_momentum, posts.HASHTAG_MOMENTUM_SQL),
     (posts.hashtag_first_seen, posts.HASHTAG_FIRST_SEEN_SQL),
+    (snapshots.verify_exports, snapshots.VERIFY_EXPORTS_SQL),
     (corpus.tokenize_posts, corpus.TOKENIZE_POSTS_SQL),
     (corpus.normalize_tokens, corpus.NORMALIZE_TOKENS_SQL),
     (corpus.remove_stop_words, corpus.REMOVE_STOP_WORDS_SQL),
