@@ -154,3 +154,21 @@ def hashtag_first_seen(mentions: DataFrame, time_col: str = "created_time") -> D
             .select("hashtag", F.col("first.t").alias("first_seen"),
                     F.col("first.id").alias("first_post_id"),
                     F.col("n_mentions").cast("long"), F.col("n_messages").cast("long")))
+
+
+def hashtag_pair_counts(mentions: DataFrame) -> DataFrame:
+    """Messages per pair of hashtags used together; a hashtag paired with itself counts all its messages."""
+    tags = (mentions.where("hashtag <> ''").groupBy("msg_partition", "msg_offset")
+            .agg(F.collect_set("hashtag").alias("tags")))
+    return (tags.select("tags", F.explode("tags").alias("hashtag_a"))
+            .select("hashtag_a", F.explode(F.filter("tags", lambda tag: tag >= F.col("hashtag_a"))).alias("hashtag_b"))
+            .groupBy("hashtag_a", "hashtag_b").agg(F.count("*").alias("n_both")))
+
+
+def related_hashtags(counts: DataFrame) -> DataFrame:
+    """Share of the messages with either hashtag that hold both, from ``hashtag_pair_counts``."""
+    n_a, n_b = (counts.where("hashtag_a = hashtag_b").select(F.col("hashtag_a").alias(f"hashtag_{side}"),
+                                                             F.col("n_both").alias(f"n_{side}")) for side in "ab")
+    return (counts.where("hashtag_a <> hashtag_b").join(n_a, "hashtag_a").join(n_b, "hashtag_b")
+            .select("hashtag_a", "hashtag_b", "n_both", "n_a", "n_b",
+                    (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("overlap")))

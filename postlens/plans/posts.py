@@ -66,6 +66,13 @@ def hashtag_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.hashtag_mentions(messages(spark, data_dir), payload_schema(spark, data_dir))
 
 
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags used in the same posts and how closely, to show the tags of one story."""
+    path = scratch_dir(spark, "hashtag-pairs")
+    write_table(tr.hashtag_pair_counts(hashtag_mentions(spark, data_dir)), path)
+    return tr.related_hashtags(spark.read.parquet(path))
+
+
 def deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post id with its earliest delivery and number of deliveries."""
     return dec.deduplicate_posts(messages(spark, data_dir), payload_schema(spark, data_dir))
@@ -319,3 +326,12 @@ c AS (
 SELECT c.hashtag, f.first_seen, f.first_post_id, c.n_mentions, c.n_messages
 FROM c LEFT JOIN f ON f.hashtag = c.hashtag AND f.r = 1
 """
+
+RELATED_HASHTAGS_SQL = f"""
+WITH m AS (SELECT DISTINCT msg_partition, msg_offset, hashtag FROM ({HASHTAG_MENTIONS_SQL}) WHERE hashtag <> ''),
+n AS (SELECT hashtag, count(*) AS n FROM m GROUP BY hashtag),
+p AS (SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS n_both
+      FROM m a JOIN m b USING (msg_partition, msg_offset) WHERE a.hashtag < b.hashtag GROUP BY 1, 2)
+SELECT hashtag_a, hashtag_b, n_both, a.n AS n_a, b.n AS n_b, n_both / (a.n + b.n - n_both) AS overlap
+FROM p JOIN n a ON a.hashtag = hashtag_a JOIN n b ON b.hashtag = hashtag_b
+"""

@@ -19,6 +19,7 @@ JOBS = [
     (posts.arrival_delay_profile, posts.ARRIVAL_DELAY_PROFILE_SQL),
     (posts.hashtag_momentum, posts.HASHTAG_MOMENTUM_SQL),
     (posts.hashtag_first_seen, posts.HASHTAG_FIRST_SEEN_SQL),
+    (posts.related_hashtags, posts.RELATED_HASHTAGS_SQL),
     (snapshots.verify_exports, snapshots.VERIFY_EXPORTS_SQL),
     (corpus.tokenize_posts, corpus.TOKENIZE_POSTS_SQL),
     (corpus.normalize_tokens, corpus.NORMALIZE_TOKENS_SQL),
