@@ -101,3 +101,26 @@ def descriptor_fields(descriptor: dict) -> list[tuple[int, str, str, bool | None
 
     visit(descriptor, "")
     return out
+
+
+def declared_fields(text: str) -> list[tuple[str, str]]:
+    """The distinct ``(path, type)`` pairs of a descriptor's text; a field without a name or type gives none.
+
+    What lies below a field without a name is left out too, since no path leads there.
+    """
+    found: dict[tuple[str, str], None] = {}
+
+    def visit(node: dict, prefix: str) -> None:
+        children = node.get("fields")
+        for field in children if isinstance(children, list) else []:
+            if not isinstance(field, dict) or not isinstance(field.get("field"), str):
+                continue
+            path = prefix + field["field"]
+            if isinstance(field.get("type"), str):
+                found[path, field["type"]] = None
+            while isinstance(field.get("items"), dict):
+                field, path = field["items"], path + "[]"
+            visit(field, path + ".")
+
+    visit(json.loads(text), "")
+    return list(found)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import (ArrayType, DataType, StringType, StructField,
                                StructType)
 
-from postlens.functions.envelope import (canonical_json, descriptor_fields,
+from postlens.functions.envelope import (canonical_json, declared_fields, descriptor_fields,
                                          descriptor_to_struct)
 from postlens.functions.times import parse_created_at
 from postlens.session import ship_package
@@ -45,6 +45,53 @@ def _canonical_json_udf(texts: pd.Series) -> pd.Series:
     return texts.map(canonical_json)
 
 
+@F.pandas_udf(ArrayType(StructType().add("path", StringType()).add("type", StringType())))
+def _declared_fields_udf(descriptors: pd.Series) -> pd.Series:
+    return descriptors.map(lambda text: [{"path": p, "type": t} for p, t in declared_fields(text)])
+
+
+def described_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose value is UTF-8 JSON with an object member ``schema``.
+
+    Adds ``schema_text`` and ``has_payload``, whether the message also carries a payload.
+    """
+    text = message_text()
+    keys = F.json_object_keys(text)
+    return (messages
+            .where(F.col("msg_value").isNotNull() & F.is_valid_utf8(text) & _is_json_object(text))
+            .select(*MESSAGE_KEY, "msg_ts",
+                    F.get_json_object(text, "$.schema").alias("schema_text"),
+                    F.coalesce(F.array_contains(keys, "payload"), F.lit(False)).alias("has_payload"),
+                    F.coalesce(F.array_contains(keys, "schema"), F.lit(False)).alias("has_schema"))
+            .where(F.col("has_schema") & _is_json_object(F.col("schema_text"))).drop("has_schema"))
+
+
+def descriptor_spans(messages: DataFrame) -> DataFrame:
+    """Envelopes per descriptor text and the span of their broker times: small partial totals."""
+    return (described_messages(messages).where("has_payload").groupBy("schema_text")
+            .agg(F.count("*").alias("n_messages"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts")))
+
+
+def merge_descriptor_spans(parts: DataFrame) -> DataFrame:
+    """Total of partial ``descriptor_spans``, with texts of equal JSON as one ``descriptor``."""
+    ship_package(parts.sparkSession)
+    sums = [F.sum("n_messages").alias("n_messages"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    texts = parts.groupBy("schema_text").agg(*sums)
+    return texts.groupBy(_canonical_json_udf("schema_text").alias("descriptor")).agg(*sums)
+
+
+def declared_field_register(spans: DataFrame) -> DataFrame:
+    """One row per path and type that any descriptor declares, from ``merge_descriptor_spans``.
+
+    ``in_schema`` marks those of the descriptor that most envelopes carry.
+    """
+    chosen = _pick_descriptor(spans.withColumnRenamed("n_messages", "n_enveloped"))
+    fields = spans.select("*", F.explode(_declared_fields_udf("descriptor")).alias("field"))
+    return (fields.groupBy("field.path", "field.type")
+            .agg(F.sum("n_messages").alias("n_messages"), F.min("first_ts").alias("first_ts"),
+                 F.max("last_ts").alias("last_ts"), F.bool_or(F.col("descriptor") == F.lit(chosen)).alias("in_schema")))
+
+
 def descriptor_counts(messages: DataFrame) -> DataFrame:
     """Messages per distinct schema descriptor.
 
@@ -57,16 +104,7 @@ def descriptor_counts(messages: DataFrame) -> DataFrame:
     the message key and a 64-bit hash of the text; the texts themselves are
     reduced map side to one per distinct descriptor before any shuffle.
     """
-    text = message_text()
-    schema_text = F.get_json_object(text, "$.schema")
-    keys = F.json_object_keys(text)
-    base = (messages
-            .where(F.col("msg_value").isNotNull() & F.is_valid_utf8(text) & _is_json_object(text))
-            .select(*MESSAGE_KEY,
-                    schema_text.alias("schema_text"),
-                    F.coalesce(F.array_contains(keys, "payload"), F.lit(False)).alias("has_payload"),
-                    F.coalesce(F.array_contains(keys, "schema"), F.lit(False)).alias("has_schema"))
-            .where(F.col("has_schema") & _is_json_object(F.col("schema_text")))
+    base = (described_messages(messages)
             .withColumn("h", F.xxhash64("schema_text"))
             .withColumn("len", F.length("schema_text")))
     # One pass: distinct message keys are counted per descriptor hash (the
@@ -105,16 +143,25 @@ def _pick_descriptor(counts: DataFrame) -> str | None:
     return row["descriptor"] if row else None
 
 
+def _most_common_descriptor(counts: DataFrame) -> dict:
+    chosen = _pick_descriptor(counts)
+    if chosen is None:
+        raise ValueError("no message carries an envelope with a schema and a payload")
+    return json.loads(chosen)
+
+
+def most_common_schema(counts: DataFrame) -> StructType:
+    """Spark schema of the ``descriptor`` with the largest ``n_enveloped``."""
+    return descriptor_to_struct(_most_common_descriptor(counts))
+
+
 def discover_descriptor(messages: DataFrame) -> dict:
     """The descriptor most envelopes carry (ties to the smaller compact text).
 
     Only that one descriptor reaches the driver.  Raises if no message is an
     envelope.
     """
-    chosen = _pick_descriptor(descriptor_counts(messages))
-    if chosen is None:
-        raise ValueError("no message carries an envelope with a schema and a payload")
-    return json.loads(chosen)
+    return _most_common_descriptor(descriptor_counts(messages))
 
 
 def discover_payload_schema(messages: DataFrame) -> StructType:

@@ -71,20 +71,23 @@ def vectorize_counts(tokens: DataFrame, vocab: DataFrame, key: str = "headline_i
             .agg(F.count(F.lit(1)).cast("long").alias("count")))
 
 
+def count_model(vocab: DataFrame, col: str = "tokens", out: str = "features") -> CountVectorizerModel:
+    """MLlib's count vectorizer over the fitted vocabulary, which is model-sized."""
+    terms = vocabulary_terms(vocab)
+    if not terms:
+        raise ValueError("the vocabulary is empty")
+    return CountVectorizerModel.from_vocabulary(terms, inputCol=col, outputCol=out)
+
+
 def count_vectors(tokens: DataFrame, vocab: DataFrame, col: str = "tokens",
                   out: str = "features") -> DataFrame:
     """Sparse count vectors over the vocabulary, indexed by ``term_id``.
 
-    Uses MLlib's ``CountVectorizerModel`` built from the fitted vocabulary
-    (the vocabulary is model-sized); tokens outside it are ignored and a
-    document without vocabulary terms gets an empty vector.
+    Tokens outside the vocabulary are ignored and a document without
+    vocabulary terms gets an empty vector.
     """
-    terms = vocabulary_terms(vocab)
-    if not terms:
-        raise ValueError("the vocabulary is empty")
-    model = CountVectorizerModel.from_vocabulary(terms, inputCol=col, outputCol=out)
     safe = tokens.withColumn(col, F.coalesce(F.col(col), F.array().cast("array<string>")))
-    return model.transform(safe)
+    return count_model(vocab, col, out).transform(safe)
 
 
 def pattern_terms(lemmas: DataFrame, col: str = "tokens", out: str = "terms",

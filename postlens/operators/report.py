@@ -49,7 +49,7 @@ def smoothed_topic_terms(tokens: DataFrame, doc_topic: DataFrame, vocab: DataFra
 
 def topic_term_relevance(phi: DataFrame, prevalence: DataFrame, vocab: DataFrame,
                          lam: float = 0.6, n: int = 30) -> DataFrame:
-    """Rank each topic's words by relevance and give each word's saliency.
+    """Rank each topic's words by relevance, with their weight, overall share and saliency.
 
     relevance = λ·ln φ(t,w) + (1-λ)·ln(φ(t,w)/p(w)), p(w) = Σ_t p(t)·φ(t,w);
     saliency(w) = Σ_t p(t)·φ(t,w)·ln(φ(t,w)/p(w)).
@@ -62,14 +62,14 @@ def topic_term_relevance(phi: DataFrame, prevalence: DataFrame, vocab: DataFrame
     lift = F.log(F.col("phi") / F.col("pw"))
     sal = (with_pw.groupBy("term_id")
            .agg(F.sum(F.col("pt") * F.col("phi") * lift).alias("saliency")))
-    rel = with_pw.select("topic", "term_id",
+    rel = with_pw.select("topic", "term_id", F.col("phi").alias("weight"), F.col("pw").alias("overall"),
                          (F.lit(lam) * F.log("phi") + F.lit(1 - lam) * lift).alias("relevance"))
     w = Window.partitionBy("topic").orderBy(F.col("relevance").desc(), F.col("term_id").asc())
     ranked = rel.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return (ranked.join(sal, "term_id")
             .join(F.broadcast(vocab.select("term_id", "term")), "term_id")
             .select(F.col("topic").cast("int"), "rank", F.col("term_id").cast("int"),
-                    "term", "relevance", "saliency"))
+                    "term", "weight", "overall", "relevance", "saliency"))
 
 
 def topic_distances(phi: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ weight-sorted list.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from postlens.operators.text import stem_corpus
+
 
 def stable_layout(vectors: DataFrame, key: str = "headline_id",
                   partitions: int | None = None) -> DataFrame:
@@ -63,12 +66,27 @@ def fit_scores(spark: SparkSession, model: LDAModel, vectors: DataFrame,
                counts: DataFrame) -> DataFrame:
     """Log-likelihood bound, log perplexity and in-vocabulary tokens of a corpus."""
     ll = float(model.logLikelihood(vectors))
-    lp = float(model.logPerplexity(vectors))
     n_tokens = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long")).first()[0]
-    return spark.createDataFrame([(ll, lp, int(n_tokens))],
+    # Perplexity is the bound per token, so it needs no second pass.
+    return spark.createDataFrame([(ll, -ll / n_tokens if n_tokens else None, int(n_tokens))],
                                  "log_likelihood double, log_perplexity double, n_tokens bigint")
 
 
+def leading_topics(texts: DataFrame, assigner: PipelineModel, text_col: str = "text") -> DataFrame:
+    """Add ``n_terms``, ``topic`` and ``weight``: the heaviest topic of each text (ties to the lower one).
+
+    ``n_terms`` counts the text's vocabulary terms; a text without any has no topic.
+    """
+    mixed = assigner.transform(stem_corpus(texts, text_col))
+    theta = vector_to_array("topicDistribution")
+    read = mixed.select(*texts.columns, theta.alias("theta"),
+                        F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x).cast("long").alias("n_terms"))
+    found = F.col("n_terms") > 0
+    return read.select(*texts.columns, "n_terms",
+                       F.when(found, F.array_position("theta", F.array_max("theta")) - 1).cast("int").alias("topic"),
+                       F.when(found, F.array_max("theta")).alias("weight"))
+
+
 def document_topics(model: LDAModel, vectors: DataFrame, key: str = "headline_id") -> DataFrame:
     """Topic mixture of every document, with its dominant topic marked.
 

@@ -10,51 +10,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postlens.operators import decode as dec
+from postlens.operators import snapshots as snap
 from postlens.operators import trends as tr
 from postlens.plans import posts, selection, snapshots, topics
 from postlens.session import scratch_dir
-from postlens.sources.tables import write_table
+from postlens.sources.tables import read_csv_snapshot, write_csv, write_table
+
+# The Parquet tables of each step, by folder.
+WRITTEN = [
+    (1, "ingest", ["archive", "quarantine", "trends"]),
+    (2, "topics", ["choice"]),
+    (3, "topics/report", ["topic_term_weights", "document_topics", "doc_lengths", "vocabulary", "fit_scores",
+                          "top_words", "prevalence"]),
+    (3, "topics/explorer", ["topic_terms", "prevalence", "all_words", "word_panel", "salient_words",
+                            "topic_distances", "topic_map"]),
+    (4, "dashboard", ["tagged_rows", "map", "top_hashtags", "summary"]),
+]
 
 
 def run_daily_analysis(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
-    """Run the daily chain and return one row per written table.
+    """Run the daily chain and return one row per written table with its number of rows.
 
     1. Ingest: decode the topic once (schema from its envelopes), archive
-       the posts partitioned by publish date, write quarantined messages and
-       the ten-minute sliding trend counts.
+       the posts partitioned by publish date, write quarantined messages, the
+       ten-minute sliding trend counts and a new full-data-set export.
     2. Choose the topic count by cross-validated held-out perplexity on a
        sample of the corpus.
     3. Fit the topic model on the whole corpus with that count and write
-       the topic report.
+       the topic report and the tables to explore it.
     4. Rebuild the dashboard tables from the newest snapshot export.
     """
     out = out_dir or scratch_dir(spark, "daily")
-    written = []
-
     messages = posts.messages(spark, data_dir)
     schema = posts.payload_schema(spark, data_dir)
-    archive = write_table(
-        dec.decode_posts(messages, schema).withColumn("publish_date", F.to_date("created_time")),
-        f"{out}/ingest/archive", partition_by=["publish_date"])
-    archived = spark.read.parquet(archive)
-    written.append((1, "archive", archive, archived.count()))
-    bad = write_table(dec.quarantine_bad_messages(messages, schema), f"{out}/ingest/quarantine")
-    written.append((1, "quarantine", bad, spark.read.parquet(bad).count()))
-    trends = write_table(tr.windowed_hashtag_counts(dec.explode_hashtags(archived)),
-                         f"{out}/ingest/trends")
-    written.append((1, "trends", trends, spark.read.parquet(trends).count()))
-
-    choice = write_table(selection.tune_topic_count(spark, data_dir), f"{out}/topics/choice")
-    k = int(spark.read.parquet(choice).where("is_best").first()["k"])
-    written.append((2, "topic_count", choice, k))
-
-    report_dir = f"{out}/topics/report"
-    report = topics.fit_topic_report(spark, data_dir, k=k, out_dir=report_dir)
-    written.append((3, "topic_report", report_dir, report.count()))
-
-    dash_dir = f"{out}/dashboard"
-    dash = snapshots.dashboard_from_snapshot(spark, data_dir, out_dir=dash_dir)
-    written.append((4, "dashboard", dash_dir, dash.count()))
-
-    return spark.createDataFrame(written, "step int, name string, path string, n bigint")
+    decoded = dec.decode_posts(messages, schema, keep=["msg_ts"])
+    write_table(decoded.withColumn("publish_date", F.to_date("created_time")),
+                f"{out}/ingest/archive", partition_by=["publish_date"])
+    archived = spark.read.parquet(f"{out}/ingest/archive")
+    write_table(dec.quarantine_bad_messages(messages, schema), f"{out}/ingest/quarantine")
+    write_table(tr.windowed_hashtag_counts(dec.explode_hashtags(archived)), f"{out}/ingest/trends")
+    export = snap.full_data_set(archived)
+    write_csv(export, f"{out}/ingest/export")
+
+    write_table(selection.tune_topic_count(spark, data_dir), f"{out}/topics/choice")
+    k = int(spark.read.parquet(f"{out}/topics/choice").where("is_best").first()["k"])
+    topics.fit_topic_report(spark, data_dir, k=k, out_dir=f"{out}/topics/report")
+    topics.publish_topic_explorer(spark, data_dir, k=k, out_dir=f"{out}/topics/explorer")
+    snapshots.dashboard_from_snapshot(spark, data_dir, out_dir=f"{out}/dashboard")
+
+    written = [(step, f"{folder}/{name}") for step, folder, names in WRITTEN for name in names]
+    rows = [(step, name, f"{out}/{name}", spark.read.parquet(f"{out}/{name}").count()) for step, name in written]
+    rows.append((1, "ingest/export", f"{out}/ingest/export",
+                 read_csv_snapshot(spark, f"{out}/ingest/export", export.schema).count()))
+    return spark.createDataFrame(sorted(rows), "step int, name string, path string, n bigint")

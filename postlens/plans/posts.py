@@ -3,14 +3,18 @@ mentions, copies, trends and republishing."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postlens.operators import decode as dec
+from postlens.operators import snapshots as snap
 from postlens.operators import trends as tr
 from postlens.session import ensure_utc, scratch_dir
 from postlens.sources.messages import publish_posts
-from postlens.sources.tables import read_table, spread, table_signature, write_table
+from postlens.sources.tables import (
+    read_snapshot_by_mtime, read_table, spread, table_signature, write_csv, write_table)
 
 
 _SCHEMAS: dict = {}
@@ -78,6 +82,19 @@ def deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.deduplicate_posts(messages(spark, data_dir), payload_schema(spark, data_dir))
 
 
+def export_full_data_set(spark: SparkSession, data_dir: str, exports: str | None = None) -> DataFrame:
+    """Write the topic's mentions as a new CSV export beside the earlier ones and load the newest export.
+
+    The dashboard reads the export with the newest modification time under
+    ``exports``, which is the one just written.
+    """
+    exports = exports or scratch_dir(spark, "exports")
+    posts = dec.decode_posts(messages(spark, data_dir), payload_schema(spark, data_dir), keep=["msg_ts"])
+    rows = snap.full_data_set(posts)
+    write_csv(rows, f"{exports}/{uuid.uuid4().hex}")
+    return read_snapshot_by_mtime(spark, exports, schema=rows.schema)
+
+
 def windowed_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute windows sliding every five minutes, all mentions, late ones included."""
     return tr.windowed_hashtag_counts(hashtag_mentions(spark, data_dir))
@@ -335,3 +352,12 @@ p AS (SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS n_both
 SELECT hashtag_a, hashtag_b, n_both, a.n AS n_a, b.n AS n_b, n_both / (a.n + b.n - n_both) AS overlap
 FROM p JOIN n a ON a.hashtag = hashtag_a JOIN n b ON b.hashtag = hashtag_b
 """
+
+EXPORT_FULL_DATA_SET_SQL = f"""
+WITH p AS ({DECODED_POSTS_SQL}),
+f AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_ts, msg_partition, msg_offset) AS delivery
+      FROM p WHERE id IS NOT NULL),
+t AS (SELECT *, unnest(CASE WHEN len(hashtags) > 0 THEN hashtags ELSE [NULL] END) AS tag FROM f WHERE delivery = 1)
+SELECT id AS post_id, lower(tag) AS hashtag, location, epoch_ms(created_time) AS created_time, lon AS long_, lat
+FROM t
+"""

@@ -4,6 +4,7 @@ the written topic report, stand-in topics from labels, and the topic map."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -152,6 +153,39 @@ def fit_topic_report(spark: SparkSession, data_dir: str, k: int | None = None,
     return spark.read.parquet(f"{out}/prevalence")
 
 
+def publish_topic_explorer(spark: SparkSession, data_dir: str, k: int | None = None,
+                           out_dir: str | None = None, n: int = 30, lam: float = 0.6) -> DataFrame:
+    """Write what an interactive topic report shows, all from one fitted model, and return the word panel.
+
+    Written: each topic's ``n`` words by relevance (``word_panel``), the ``n``
+    most salient words of the vocabulary (``salient_words``), the distance
+    between topics (``topic_distances``) and the topics' places on a map
+    (``topic_map``).
+    """
+    model, inputs, _ = fitted_model(spark, data_dir, k)
+    out = out_dir or scratch_dir(spark, "topic-explorer")
+    phi = spark.read.parquet(write_table(tp.topic_term_matrix(model).withColumnRenamed("weight", "phi"),
+                                         f"{out}/topic_terms"))
+    prevalence = spark.read.parquet(write_table(
+        rp.topic_prevalence(tp.document_topics(model, inputs.vectors), tx.doc_lengths(inputs.tokens)),
+        f"{out}/prevalence"))
+    words = spark.read.parquet(write_table(
+        rp.topic_term_relevance(phi, prevalence, inputs.vocab, lam, inputs.vocab_size), f"{out}/all_words"))
+    write_table(words.where(F.col("rank") <= n), f"{out}/word_panel")
+    write_table(words.select("term_id", "term", "overall", "saliency").dropDuplicates(["term_id"])
+                .orderBy(F.desc("saliency"), "term_id").limit(n), f"{out}/salient_words")
+    distances = spark.read.parquet(write_table(rp.topic_distances(phi), f"{out}/topic_distances"))
+    write_table(rp.principal_coordinates(spark, distances, prevalence), f"{out}/topic_map")
+    return spark.read.parquet(f"{out}/word_panel").select(
+        "topic", "rank", "term_id", "term", "weight", "overall", "relevance", "saliency")
+
+
+def text_assigner(spark: SparkSession, data_dir: str, k: int | None = None) -> PipelineModel:
+    """The fitted topic model behind its vocabulary: gives stemmed ``tokens`` their topic mixture."""
+    model, inputs, _ = fitted_model(spark, data_dir, k)
+    return PipelineModel([fe.count_model(inputs.vocab), model])
+
+
 # ------------------------------------------------------------ stand-in topics
 
 def _label_topics(spark: SparkSession, data_dir: str):
@@ -182,7 +216,7 @@ def _label_phi(spark: SparkSession, data_dir: str):
 def label_topic_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 30 words of each stand-in topic by relevance (λ = 0.6), with saliency."""
     phi, prevalence, vocab = _label_phi(spark, data_dir)
-    return rp.topic_term_relevance(phi, prevalence, vocab, lam=0.6, n=30)
+    return rp.topic_term_relevance(phi, prevalence, vocab, lam=0.6, n=30).drop("weight", "overall")
 
 
 def label_topic_distances(spark: SparkSession, data_dir: str) -> DataFrame:

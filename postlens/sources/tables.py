@@ -115,13 +115,21 @@ def newest_file(spark: SparkSession, folder: str, pick: str = "newest",
     return row["path"] if row else None
 
 
+def export_path(spark: SparkSession, folder: str, file: str) -> str:
+    """The export that ``file`` belongs to: the entry directly below ``folder`` that is or holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    base = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+    return f"{base}/{file[len(base) + 1:].split('/')[0]}"
+
+
 def read_snapshot_by_mtime(spark: SparkSession, folder: str, fmt: str = "csv",
                            pick: str = "newest", schema: StructType | str | None = None,
                            glob: str | None = None) -> DataFrame:
-    """Load the newest (or oldest) stored export in ``folder``."""
-    path = newest_file(spark, folder, pick=pick, glob=glob)
-    if path is None:
+    """Load the newest (or oldest) stored export in ``folder``, with all its part files."""
+    newest = newest_file(spark, folder, pick=pick, glob=glob)
+    if newest is None:
         raise FileNotFoundError(f"no files under {folder}")
+    path = export_path(spark, folder, newest)
     if fmt == "csv":
         return read_csv_snapshot(spark, path, schema)
     reader = spark.read.format(fmt)

@@ -20,6 +20,7 @@ JOBS = [
     (posts.hashtag_momentum, posts.HASHTAG_MOMENTUM_SQL),
     (posts.hashtag_first_seen, posts.HASHTAG_FIRST_SEEN_SQL),
     (posts.related_hashtags, posts.RELATED_HASHTAGS_SQL),
+    (posts.export_full_data_set, posts.EXPORT_FULL_DATA_SET_SQL),
     (snapshots.verify_exports, snapshots.VERIFY_EXPORTS_SQL),
     (corpus.tokenize_posts, corpus.TOKENIZE_POSTS_SQL),
     (corpus.normalize_tokens, corpus.NORMALIZE_TOKENS_SQL),

@@ -1,9 +1,12 @@
 import datetime as dt
+import os
+from collections import Counter
 
 import pytest
 
 from oracle import assert_same, duck
 from postlens.operators import snapshots as snap
+from postlens.plans import posts as posts_plan
 from postlens.plans import snapshots as plan
 
 QUERIES = [
@@ -75,3 +78,22 @@ def test_location_leader_ties_and_map_label(spark):
     assert (oslo.n_in_hashtag, oslo.n_mentions, oslo.lon, oslo.lat) == (2, 4, 11.0, 61.0)
     assert oslo.label == "4<br>Twits in Oslo"
     assert points[("", "Z")].lon is None and points[("", "Z")].label == "1<br>Twits in "
+
+
+def test_full_data_set_takes_the_earliest_delivery(spark):
+    posts = spark.createDataFrame(
+        [(0, 5, 20, 1, ["Late"], "x", 2), (1, 9, 10, 1, ["One", None, "one", ""], " A\n\u2603", -1),
+         (0, 6, 10, 2, None, "", None), (0, 7, 10, 3, [], None, 4), (0, 8, 10, None, ["Lost"], None, 4)],
+        "msg_partition int, msg_offset bigint, msg_ts int, id bigint, hashtags array<string>, location string, micros bigint"
+    ).selectExpr("*", "timestamp_micros(micros) AS created_time", "1.5D AS lon", "CAST(NULL AS double) AS lat")
+    rows = snap.full_data_set(posts).collect()
+    assert Counter(map(tuple, rows)) == Counter(
+        [(1, tag, " A\n\u2603", -1, 1.5, None) for tag in ("one", None, "one", "")]
+        + [(2, None, "", None, 1.5, None), (3, None, None, 0, 1.5, None)])
+
+
+def test_each_export_is_kept_and_the_newest_is_read(spark, odd, tmp_path):
+    first = posts_plan.export_full_data_set(spark, odd, str(tmp_path)).collect()
+    again = posts_plan.export_full_data_set(spark, odd, str(tmp_path)).collect()
+    assert len(os.listdir(tmp_path)) == 2
+    assert Counter(map(tuple, first)) == Counter(map(tuple, again))

@@ -54,3 +54,10 @@ def test_table_signature_follows_the_files(spark, tmp_path):
     assert first and first == table_signature(spark, str(tmp_path), ["t"])
     spark.range(6).write.mode("overwrite").parquet(path)
     assert table_signature(spark, str(tmp_path), ["t"]) != first
+
+
+def test_an_export_loads_with_all_its_parts(spark, tmp_path):
+    write_csv(spark.range(3), f"{tmp_path}/old")
+    write_csv(spark.range(100).repartition(4), f"{tmp_path}/new")
+    assert len([f for f in os.listdir(f"{tmp_path}/new") if f.endswith(".csv")]) == 4
+    assert read_snapshot_by_mtime(spark, str(tmp_path), schema="id bigint", glob="*.csv").count() == 100

@@ -177,3 +177,21 @@ def test_topic_report_writes_every_table(spark, odd):
     counts = {r.term: r.tf for r in cplan.term_counts(spark, odd).collect()}
     assert all(r.term_frequency == counts[r.term] for r in vocab.collect())
     assert tables["fit_scores"].count() == 1 and tables["top_words"].count() == 30
+
+
+def test_topic_explorer_tables_come_from_one_model(spark, odd, tmp_path):
+    panel = plan.publish_topic_explorer(spark, odd, k=3, out_dir=str(tmp_path), n=7).collect()
+    phi = {(r.topic, r.term_id): r.weight for r in plan.topic_term_weights(spark, odd, k=3).collect()}
+    share = {r.topic: r.share for r in plan.fit_topic_report(spark, odd, k=3).collect()}
+    size = len(phi) // 3
+    overall = [sum(share[t] * phi[t, w] for t in range(3)) for w in range(size)]
+    saliency = [sum(share[t] * phi[t, w] * math.log(phi[t, w] / overall[w]) for t in range(3)) for w in range(size)]
+    for t in range(3):
+        relevance = [0.6 * math.log(phi[t, w]) + 0.4 * math.log(phi[t, w] / overall[w]) for w in range(size)]
+        got = sorted((r for r in panel if r.topic == t), key=lambda r: r["rank"])
+        assert [r.term_id for r in got] == sorted(range(size), key=lambda w: (-relevance[w], w))[:7]
+        assert all(math.isclose(r.saliency, saliency[r.term_id], abs_tol=1e-12) for r in got)
+        assert all(math.isclose(r.overall, overall[r.term_id]) for r in got)
+    salient = {r.term_id for r in spark.read.parquet(f"{tmp_path}/salient_words").collect()}
+    assert salient == set(sorted(range(size), key=lambda w: -saliency[w])[:7])
+    assert spark.read.parquet(f"{tmp_path}/topic_map").count() == 3
