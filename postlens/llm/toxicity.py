@@ -61,7 +61,7 @@ def present_features(piece: TextSlice, feature: np.ndarray) -> tuple[np.ndarray,
     return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
 
 
-def fit_ngram_model(texts: list[str | None], toxic: np.ndarray, steps: int = 300) -> NgramModel:
+def fit_ngram_model(texts: pa.Array | list[str | None], toxic: np.ndarray, steps: int = 300) -> NgramModel:
     """Fit on labelled texts; with only one class present the model is that class's smoothed share."""
     toxic = np.asarray(toxic, float)
     positive, total = toxic.sum(), len(toxic)
@@ -70,7 +70,7 @@ def fit_ngram_model(texts: list[str | None], toxic: np.ndarray, steps: int = 300
     nothing = NgramModel(np.full(1 << BUCKET_BITS, -1, np.int32), np.zeros(1), prior)
     if not 0 < positive < total:
         return nothing
-    column = pa.array(texts, pa.string())
+    column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
     counts = np.zeros((2, 1 << BUCKET_BITS))
     for piece in text_slices(column):
         text, bucket = present_features(piece, every)
@@ -87,23 +87,27 @@ def fit_ngram_model(texts: list[str | None], toxic: np.ndarray, steps: int = 300
     feature = nothing.feature.copy()
     feature[chosen] = np.arange(len(chosen))
     scale = ratio[chosen]
-    rows, columns = [], []
+    # Pairs of text and feature are held slice by slice in narrow types, since each sum widens what it reads.
+    held = []
     for piece in text_slices(column):
         text, own = present_features(piece, feature)
-        rows.append(piece.row + text)
-        columns.append(own)
-    rows, columns = np.concatenate(rows), np.concatenate(columns)
-    values = scale[columns]
+        held.append((slice(piece.row, piece.row + len(piece.bounds) - 1), text.astype(np.int32), own.astype(np.int32)))
+    norms = np.zeros(total)
+    for rows, text, own in held:
+        norms[rows] = np.bincount(text, scale[own]**2, minlength=rows.stop - rows.start)
     # Nesterov's gradient method on the ridge-penalised logistic loss; the step is 1 over a bound on its curvature.
-    norms = np.bincount(rows, values**2, minlength=total)
     step = 1 / (0.25 * (np.quantile(norms, 0.99) + 1) + RIDGE)
     weight, ahead = np.zeros(len(chosen)), np.zeros(len(chosen))
     intercept = ahead_intercept = prior
     for k in range(steps):
-        margin = np.bincount(rows, (ahead * scale)[columns], minlength=total) + ahead_intercept
-        error = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - toxic) / total
-        update = ahead - step * (np.bincount(columns, error[rows] * values, minlength=len(chosen)) + RIDGE * ahead)
-        intercept_update = ahead_intercept - step * error.sum()
+        scaled, gradient, intercept_gradient = ahead * scale, np.zeros(len(chosen)), 0.0
+        for rows, text, own in held:
+            margin = np.bincount(text, scaled[own], minlength=rows.stop - rows.start) + ahead_intercept
+            error = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - toxic[rows]) / total
+            gradient += np.bincount(own, error[text], minlength=len(chosen))
+            intercept_gradient += error.sum()
+        update = ahead - step * (gradient * scale + RIDGE * ahead)
+        intercept_update = ahead_intercept - step * intercept_gradient
         momentum = k / (k + 3)
         ahead, ahead_intercept = (update + momentum * (update - weight),
                                   intercept_update + momentum * (intercept_update - intercept))
@@ -137,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     # At most max_rows ids: small enough to broadcast whatever the corpus holds.
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow())
-    return fit_ngram_model(sample["text"].to_pylist(), sample["toxic"].to_numpy() > 0)
+    return fit_ngram_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy() > 0)
 
 
 def _score_column(docs: DataFrame, model: NgramModel) -> Column:
