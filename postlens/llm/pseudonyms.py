@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 KEY = "change-me"
 
-#: Candidate values: e-mail address, IPv4 address, ISO date, telephone number (+1), card number of 13 to 19 digits.
+#: Candidate values: e-mail address, IPv4 address, ISO date, telephone number (+1), groups of digits that may hold card numbers.
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
-PHONE = r"\+1[ -]?\(?[2-9]\d{2}\)?[ -]?[2-9]\d{2}-?\d{4}(?!\w)"
-CARD = r"(?<![\w])\d(?:[ -]?\d){12,18}(?![\w])"
-CANDIDATE = "|".join((EMAIL, IP, DATE, PHONE, CARD))
+PHONE = r"\+1[ -]?\(?\d{3}\)?[ -]?\d{3}-?\d{4}(?!\w)"
+GROUPS = rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{EMAIL}|{IP}|{DATE})\d++(?!\w))*+"
+CANDIDATE = "|".join((EMAIL, IP, DATE, PHONE, GROUPS))
+
+#: The lengths of card numbers, longest first, and the usual ways to write them.
+CARD_LENGTHS = range(19, 12, -1)
+USUAL_CARD = r"^[ -]?(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5})$"
 
 #: Four centuries of the calendar have 146,097 = 189 * 773 days, then it repeats.
 FIRST_DAY, DAY_SIDES = "1800-01-01", (189, 773)
@@ -74,22 +78,79 @@ def _check_digit(payload: Column) -> Column:
                     lambda d: F.call_function("luhn_check", F.concat(payload, d)))[0]
 
 
-def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one candidate; values that fail their format's validation stay as they are."""
+def _cards(groups: Column) -> Column:
+    """The card numbers in a run of digit groups, each with the text since the one before (``skipped, card``).
+
+    Every stretch of whole groups that passes the Luhn check counts.  Of
+    stretches that overlap, one written like a card goes first (the shorter
+    one if a security code may follow), then the leftmost, then the longest:
+    other numbers beside a card can pass with it by chance.
+    """
+    # One row per length: the stretch of that many digits from each group on, or an empty string.
+    stretches = F.array(*(F.regexp_extract_all(groups, F.lit(rf"(?:^|(?=[ -]))(?=((?:[ -]?\d){{{n}}}(?!\d))?)"), F.lit(1))
+                          for n in CARD_LENGTHS))
+    valid = _let(stretches, lambda rows: F.transform(rows[0], lambda _, at: F.filter(
+        F.transform(rows, lambda row: row[at]), lambda s: F.call_function("luhn_check", _digits(s)))))
+
+    def width(stretch: Column) -> Column:
+        return F.size(F.regexp_extract_all(stretch, F.lit(r"\d+"), F.lit(0)))
+
+    def first_choices(valid: Column) -> Column:
+        """The card that may start at each group: one written like a card, or one that leaves those after it whole."""
+        usual = F.transform(valid, lambda s: F.try_element_at(F.filter(s, lambda x: x.rlike(USUAL_CARD)), F.lit(-1)))
+        return _let(usual, lambda usual: F.transform(valid, lambda s, at: F.coalesce(usual[at], F.get(F.filter(
+            s, lambda x: ~F.exists(F.sequence(at + 1, at + width(x) - 1), lambda later: usual[later].isNotNull())), F.lit(0)))))
+
+    def in_turn(cards: Column, parts: Column) -> Column:
+        def add(state: Column, end: Column, card: Column) -> Column:
+            inside = F.transform(F.sequence(state["next"], end - 1), lambda at: parts[at])
+            skipped = F.when(state["next"] < end, F.array_join(inside, "")).otherwise("")
+            return F.concat(state["found"], F.array(F.struct(skipped.alias("skipped"), card.alias("card"))))
+
+        def step(state: Column, at: Column) -> Column:
+            card = cards[at]
+            return F.when((at < state["next"]) | card.isNull(), state).otherwise(
+                F.struct((at + width(card)).alias("next"), add(state, at, card).alias("found")))
+
+        start = F.struct(F.lit(0).alias("next"), F.from_json(F.lit("[]"), "array<struct<skipped:string,card:string>>").alias("found"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1), start, step,
+                           lambda state: add(state, F.size(parts), F.lit(None).cast("string")))
+
+    return _let(_let(valid, first_choices), lambda cards: _let(
+        F.regexp_extract_all(groups, F.lit(r"[ -]?\d+"), F.lit(0)), lambda parts: in_turn(cards, parts)))
+
+
+def _card(value: Column, key: str) -> Column:
+    """The pseudonym of a card number."""
     digits = _digits(value)
     length = F.length(digits)
     payload = F.substring(digits, F.lit(1), length - 1)
     half = F.floor((length - 1) / 2)
     sides = [F.rpad(F.lit("1"), n.cast("int") + 1, F.lit("0")).cast("bigint") for n in (half, length - 1 - half)]
     new_payload = F.lpad(feistel(payload.cast("bigint"), *sides, "card", key).cast("string"), length - 1, F.lit("0"))
-    card = _into(value, _let(new_payload, lambda p: F.concat(p, _check_digit(p))))
+    return _into(value, _let(new_payload, lambda p: F.concat(p, _check_digit(p))))
+
+
+def _phone(value: Column, key: str) -> Column:
+    """The pseudonym of a telephone number.
 
-    # Area code and exchange keep a first digit from 2 to 9: 800 area codes, 800 * 10,000 numbers in each.
-    area, line = F.substring(digits, 2, 3).cast("bigint") - 200, F.substring(digits, 5, 7).cast("bigint") - 2_000_000
-    number = feistel(area * 8_000_000 + line, 800, 8_000_000, "phone", key)
-    phone = _into(value, _let(number, lambda n: F.concat(
-        F.lit("1"), ((n - n % 8_000_000) / 8_000_000 + 200).cast("bigint").cast("string"),
-        (n % 8_000_000 + 2_000_000).cast("string"))))
+    Area codes and exchanges in use start with 2 to 9.  Either part stays on
+    its side of that border, so numbers in use map to such numbers, and all
+    others to others.
+    """
+    digits = _digits(value)
+    area, line = F.substring(digits, 2, 3).cast("bigint"), F.substring(digits, 5, 7).cast("bigint")
+    first_area, areas = (F.when(area < 200, low).otherwise(high).cast("bigint") for low, high in ((0, 200), (200, 800)))
+    first_line, lines = (F.when(line < 2_000_000, low).otherwise(high).cast("bigint")
+                         for low, high in ((0, 2_000_000), (2_000_000, 8_000_000)))
+    number = feistel((area - first_area) * lines + line - first_line, areas, lines, "phone", key)
+    return _into(value, _let(number, lambda n: F.concat(
+        F.lit("1"), F.lpad((F.floor(n / lines) + first_area).cast("string"), 3, "0"),
+        F.lpad((n % lines + first_line).cast("string"), 7, "0"))))
+
+
+def pseudonym(value: Column, key: str) -> Column:
+    """One candidate with its values replaced, and their number (``text, n``); values that fail their format's validation stay."""
 
     octets = F.transform(F.split(value, r"\."), lambda part: part.cast("bigint"))
     packed = feistel(F.aggregate(octets, F.lit(0).cast("bigint"), lambda total, part: total * 256 + part), 65536, 65536, "ip", key)
@@ -104,11 +165,14 @@ def pseudonym(value: Column, key: str) -> Column:
     name = F.conv(F.substring(F.sha2(F.lower(value), 256), 1, 12), 16, 10).cast("bigint")
     email = F.concat(F.lit("u"), F.lpad(F.lower(F.hex(feistel(name, 1 << 24, 1 << 24, "email", key))), 12, "0"), F.lit("@example.com"))
 
-    return (F.when(value.contains("@"), email)
-            .when(value.rlike(f"^(?:{IP})$"), F.when(F.forall(octets, lambda part: part <= 255), ip).otherwise(value))
-            .when(value.rlike(f"^(?:{DATE})$"), F.when(number.between(0, 146_096), date).otherwise(value))
-            .when(value.startswith("+"), phone)
-            .when(F.call_function("luhn_check", digits), card).otherwise(value))
+    single = (F.when(value.contains("@"), email)
+              .when(value.rlike(f"^(?:{IP})$"), F.when(F.forall(octets, lambda part: part <= 255), ip).otherwise(value))
+              .when(value.rlike(f"^(?:{DATE})$"), F.when(number.between(0, 146_096), date).otherwise(value))
+              .when(value.startswith("+"), _phone(value, key)))
+    cards = _let(_cards(value), lambda found: F.struct(
+        F.array_join(F.transform(found, lambda c: F.concat(c["skipped"], F.when(c["card"].isNull(), "").otherwise(_card(c["card"], key)))), "").alias("text"),
+        (F.size(found) - 1).alias("n")))
+    return _let(single, lambda new: F.when(new.isNull(), cards).otherwise(F.struct(new.alias("text"), (new != value).cast("int").alias("n"))))
 
 
 def pseudonymise(docs: DataFrame, key: str = KEY) -> DataFrame:
@@ -121,10 +185,10 @@ def pseudonymise(docs: DataFrame, key: str = KEY) -> DataFrame:
     some = F.col("text").rlike(r"@|\d(?:[ ().-]{0,2}\d){6}|\d\.\d{1,3}\.\d{1,3}\.\d")
     found = docs.select("doc_id", "text", F.when(some, F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("found"))
     new = found.withColumn("new", F.transform("found", lambda value: pseudonym(value, key)))
-    parts = F.zip_with(F.split("text", CANDIDATE, -1), "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    changed = F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda differs: differs)
+    parts = F.zip_with(F.split("text", CANDIDATE, -1), "new", lambda a, b: F.concat(a, F.coalesce(b["text"], F.lit(""))))
+    changed = F.aggregate("new", F.lit(0), lambda total, b: total + b["n"])
     return new.select("doc_id", F.when(F.size("found") > 0, F.array_join(parts, "")).otherwise(F.col("text")).alias("text"),
-                      F.when(F.size("found") > 0, F.size(changed)).otherwise(0).alias("n_replaced"))
+                      F.when(F.size("found") > 0, changed).otherwise(0).alias("n_replaced"))
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,3 +32,35 @@ def test_values_keep_format_validity_and_links(spark):
     assert rows[3].text is None and rows[None].text == "" and rows[4].text == "nothing here 12 34"
     assert pseudonyms.pseudonymise(docs.limit(0)).count() == 0
     assert pseudonyms.pseudonymise(docs, "other").first().text != new
+
+
+def test_telephone_numbers_of_every_area_code(spark):
+    # All numbers here are made up for the test.
+    numbers = ["+1 (017) 555-7713", "+1 (988) 055-2485", "+1 (100) 155-0000", "+1 (988) 555-2485", "+1 017-555-7713"]
+    docs = spark.createDataFrame(list(enumerate(numbers)), "doc_id long, text string")
+    new = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(numbers, new))
+    assert re.sub(r"\D", "", new[0]) == re.sub(r"\D", "", new[4])
+    assert re.fullmatch(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}", new[3])
+
+
+def test_cards_beside_other_numbers(spark):
+    # All card numbers, codes and addresses here are made up for the test.
+    plain, spaced = "4111111111111111", "4111 1111 1111 1111"
+    around = [("", ""), ("", " 97.51.17.173"), ("", " 2021-02-28"), ("", " 7@mail.example.com"), ("12 ", " 34 56"), ("", " 5 3rd"),
+              *(("", f" {n}") for n in range(100, 130)), *((f"{n} ", "") for n in range(100, 130))]
+    texts = [a + card + b for card in (plain, spaced) for a, b in around]
+    texts += [f"{plain} 5500000000000004", f"{spaced} 5500 0000 0000 0004 12", "41 11 11 11 11 11 11 11 123", "1 2 " * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    new = [r.text for r in rows]
+    for start, card in ((0, plain), (len(around), spaced)):
+        for (a, b), text in zip(around, new[start:]):
+            assert text.startswith(a + new[start]) and card not in text
+            if "." in b or "-" in b:
+                assert b not in text
+            else:
+                assert text == a + new[start] + b
+    assert new[-4].startswith(new[0] + " ") and "5500000000000004" not in new[-4] and rows[-4].n_replaced == 2
+    assert new[-3].startswith(new[len(around)] + " ") and new[-3].endswith(" 12") and rows[-3].n_replaced == 2
+    assert new[-2] != texts[-2] and len(new[-1]) == len(texts[-1])
