@@ -1,134 +1,156 @@
 """Mix sources to target weights by Pfair scheduling.
 
-Each source is cut into blocks.  A source of weight ``w`` may place its block
-``k`` from slot ``floor(k / w)`` on and must have placed it by slot
-``ceil((k + 1) / w)``; taking the earliest deadline first keeps every source
-within one block of its target share at every slot.  Weights are whole
-numbers out of ``PERIOD``, so the schedule repeats: one period is enough to
-place any block by arithmetic, and rows never have to be counted or moved.
-When a source runs out, a new phase begins with the weights of the others.
+Each source is cut into blocks of equally many rows.  A source of weight
+``w`` may place its block ``k`` from slot ``floor(k / w)`` on and must have
+placed it by slot ``ceil((k + 1) / w)``; taking the earliest deadline first
+keeps every source within one block of its target share at every slot.  When
+a source runs out, a new phase begins with the weights of the others.
+
+What comes next depends only on the blocks placed so far.  So the plan keeps
+their numbers at the start of each stretch of ``STRETCH`` slots, and the tasks
+work out the slots of the stretches that they need.
 """
 
 from __future__ import annotations
 
 import heapq
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from postlens.session import ship_package
+from postlens.session import ensure_checkpoint_dir, ship_package
 
-PERIOD = 4096
+STRETCH = 4096
 BLOCK_ROWS = 64
 _TIE_BITS = 20
 
 
-class Phase(NamedTuple):
-    """A source's part in a phase: its first block and slot there, and its slots within a period."""
+def next_sources(shares: list[float], placed: list[int], left: list[int], n_slots: int) -> list[int]:
+    """The sources of the next ``n_slots`` slots, or of fewer if one runs out of its ``left`` blocks.
 
-    first_block: int
-    first_slot: int
-    period: int
-    slots: np.ndarray
-
-
-def whole_shares(weights: np.ndarray, period: int) -> np.ndarray:
-    """Shares as whole numbers of at least one that sum to ``period``, largest remainders first."""
-    exact = weights / weights.sum() * (period - len(weights))
-    shares = np.floor(exact).astype(int) + 1
-    shares[np.argsort(np.floor(exact) - exact, kind="stable")[:period - shares.sum()]] += 1
-    return shares
+    ``placed`` and ``left`` count the blocks of each source in this phase and
+    are brought up to date; sources with a share of 0 take no part.
+    """
+    slot = sum(placed)
+    waiting = [(int(k / w), s) for s, (w, k) in enumerate(zip(shares, placed)) if w]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, int]] = []
+    order = []
+    for now in range(slot, slot + n_slots):
+        while waiting and (waiting[0][0] <= now or not ready):
+            s = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-int(-(placed[s] + 1) / shares[s] // 1), s))
+        s = heapq.heappop(ready)[1]
+        order.append(s)
+        placed[s] += 1
+        left[s] -= 1
+        if not left[s]:
+            break
+        heapq.heappush(waiting, (int(placed[s] / shares[s]), s))
+    return order
+
+
+class Plan:
+    """Where each block goes: the state at the start of each stretch, from which its slots follow."""
+
+    def __init__(self, n_blocks: list[int], weights: list[float], stretch: int = STRETCH):
+        self.stretch, self.shares, self.states = stretch, [], []
+        left, done, slot = list(n_blocks), [], []
+        while any(left):
+            total = sum(w for w, n in zip(weights, left) if n)
+            self.shares.append([w / total if n else 0.0 for w, n in zip(weights, left)])
+            placed = [0] * len(left)
+            while all(n or not w for w, n in zip(self.shares[-1], left)):
+                done.append([n - m for n, m in zip(n_blocks, left)])
+                slot.append(sum(done[-1]))
+                self.states.append((len(self.shares) - 1, np.array(placed), np.array(left)))
+                next_sources(self.shares[-1], placed, left, stretch)
+        self.first_block, self.first_slot = np.array(done).T, slot
+
+    def slots(self, source: int, blocks: np.ndarray) -> np.ndarray:
+        """The slots of some blocks of a source."""
+        found = np.zeros(len(blocks), np.int64)
+        stretches = np.searchsorted(self.first_block[source], blocks, "right") - 1
+        for number in np.unique(stretches):
+            phase, placed, left = self.states[number]
+            order = np.array(next_sources(self.shares[phase], placed.tolist(), left.tolist(), self.stretch))
+            inside = stretches == number
+            found[inside] = self.first_slot[number] + np.flatnonzero(order == source)[blocks[inside] - self.first_block[source][number]]
+        return found
+
+
+@F.arrow_udf(LongType())
+def _number_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Count the rows of each source from 0 on within a partition."""
+    seen: dict = {}
+    for source in batches:
+        coded = source.dictionary_encode(null_encoding="encode")
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        number = np.zeros(len(codes), np.int64)
+        for code, name in enumerate(coded.dictionary.to_pylist()):
+            at = np.flatnonzero(codes == code)
+            number[at] = seen.get(name, 0) + np.arange(len(at))
+            seen[name] = seen.get(name, 0) + len(at)
+        yield pa.array(number)
 
 
-def period_slots(shares: np.ndarray) -> list[np.ndarray]:
-    """Each source's slots in one period, by earliest deadline among the blocks released so far."""
-    period = int(shares.sum())
-    waiting = [[] for _ in range(period)]
-    for source, share in enumerate(shares.tolist()):
-        for k in range(share):
-            waiting[k * period // share].append((-(-(k + 1) * period // share), source))
-    slots: list[list[int]] = [[] for _ in shares]
-    ready: list[tuple[int, int]] = []
-    for slot, released in enumerate(waiting):
-        for block in released:
-            heapq.heappush(ready, block)
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return [np.array(s) for s in slots]
-
-
-def plan_phases(n_blocks: dict, weights: dict, period: int = PERIOD) -> dict:
-    """For each source the ``Phase`` entries that place all of its blocks."""
-    left = {s: n for s, n in n_blocks.items() if n}
-    plan: dict = {s: [] for s in left}
-    slot = 0
-    while left:
-        sources = sorted(left, key=str)
-        size = max(period, 2 * len(sources))
-        slots = dict(zip(sources, period_slots(whole_shares(np.array([weights[s] for s in sources], float), size))))
-
-        def place(s, k):
-            return size * (k // len(slots[s])) + int(slots[s][k % len(slots[s])])
-
-        length = min(place(s, left[s] - 1) for s in sources) + 1
-        for s in sources:
-            plan[s].append(Phase(n_blocks[s] - left[s], slot, size, slots[s]))
-            left[s] -= len(slots[s]) * (length // size) + int(np.searchsorted(slots[s], length % size))
-        left = {s: n for s, n in left.items() if n}
-        slot += length
-    return plan
-
-
-def mix_slots(docs: DataFrame, weights: dict | None = None, flatten: float = 0.5, block_rows: int = BLOCK_ROWS) -> Column:
-    """A column with ``block`` and ``slot`` of each row of ``docs`` in the mixed order.
+def place_rows(docs: DataFrame, weights: dict | None = None, flatten: float = 0.5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``docs`` with a column ``__place`` that holds ``block`` and ``slot`` of each row in the mixed order.
 
     ``weights`` maps each source to its target weight; a source without one
     gets weight 1.  Without ``weights`` they are the sources' row counts to
-    the power ``flatten``.  A row's block is drawn by a hash of its id, so
-    blocks hold about ``block_rows`` rows.  The plan grows with the number of
-    sources, which the weights bound, not with the rows.
+    the power ``flatten``.  Rows are numbered within their partition first and
+    kept so in a checkpoint; the counts of the partitions before then give
+    each row's number in its source, so no source has to meet in one task.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    counts = {row["source"]: row["n"] for row in docs.groupBy("source").agg(F.count("*").alias("n")).collect()}
-    wanted = {s: n**flatten if weights is None else weights.get(s, 1.0) for s, n in counts.items()}
-    if any(w <= 0 for w in wanted.values()):
+    ensure_checkpoint_dir(spark)
+    rows = docs.withColumn("__part", F.spark_partition_id()).withColumn("__number", _number_in_task(docs["source"])).checkpoint()
+    sizes = rows.groupBy("source", "__part").agg(F.count("*").alias("n")).orderBy("__part").toArrow()
+    names = sizes["source"].combine_chunks().dictionary_encode(null_encoding="encode")
+    codes, parts, n = names.indices.to_numpy(), sizes["__part"].to_numpy(), sizes["n"].to_numpy()
+    sources = names.dictionary.to_pylist()
+    starts, counts = [], []
+    for code in range(len(sources)):
+        own = codes == code
+        counts.append(int(n[own].sum()))
+        starts.append((parts[own], np.cumsum(n[own]) - n[own]))
+    wanted = [float(c**flatten if weights is None else weights.get(s, 1.0)) for s, c in zip(sources, counts)]
+    if any(w <= 0 for w in wanted):
         raise ValueError("target weights must be positive")
-    n_blocks = {s: -(-n // block_rows) for s, n in counts.items()}
-    shared = spark.sparkContext.broadcast((n_blocks, plan_phases(n_blocks, wanted)))
+    plan = Plan([-(-c // block_rows) for c in counts], wanted)
+    shared = spark.sparkContext.broadcast(({s: k for k, s in enumerate(sources)}, starts, plan))
 
     @F.arrow_udf("block bigint, slot bigint")
-    def locate(source: pa.Array, draw: pa.Array) -> pa.Array:
-        blocks_of, plan = shared.value
+    def locate(source: pa.Array, part: pa.Array, number: pa.Array) -> pa.Array:
+        code_of, starts, plan = shared.value
         coded = source.dictionary_encode(null_encoding="encode")
-        codes, draw = coded.indices.to_numpy(zero_copy_only=False), draw.to_numpy()
-        block, slot = np.zeros((2, len(draw)), np.int64)
+        codes, part, number = coded.indices.to_numpy(zero_copy_only=False), part.to_numpy(), number.to_numpy()
+        block, slot = np.zeros((2, len(number)), np.int64)
         for code, name in enumerate(coded.dictionary.to_pylist()):
             at = np.flatnonzero(codes == code)
-            own = block[at] = draw[at] % blocks_of[name]
-            phases = plan[name]
-            phase = np.searchsorted([p.first_block for p in phases], own, "right") - 1
-            for number in np.unique(phase):
-                first_block, first_slot, period, slots = phases[number]
-                inside = phase == number
-                k = own[inside] - first_block
-                slot[at[inside]] = first_slot + period * (k // len(slots)) + slots[k % len(slots)]
+            own = code_of[name]
+            parts, first = starts[own]
+            block[at] = (first[np.searchsorted(parts, part[at])] + number[at]) // block_rows
+            slot[at] = plan.slots(own, block[at])
         return pa.StructArray.from_arrays([pa.array(block), pa.array(slot)], names=["block", "slot"])
 
-    return locate(docs["source"], F.xxhash64(docs["doc_id"]).bitwiseAND(F.lit(2**62 - 1)))
+    return rows.withColumn("__place", locate("source", "__part", "__number")).drop("__part", "__number")
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """``doc_id, source, block, slot, mix_position`` of every row of ``docs``; ascending positions give the mix.
 
     Every row is placed exactly once.  A null source is a source of its own,
-    rows with the same id (nulls too) share a block, other columns are
-    ignored, and an empty table gives no rows.
+    other columns are ignored, and an empty table gives no rows.
     """
-    placed = docs.select("doc_id", "source", mix_slots(docs, **options).alias("place"))
-    return placed.select("doc_id", "source", "place.block", "place.slot", _position("place.slot").alias("mix_position"))
+    placed = place_rows(docs.select("doc_id", "source"), **options)
+    return placed.select("doc_id", "source", "__place.block", "__place.slot", _position("__place.slot").alias("mix_position"))
 
 
 def _position(slot: str) -> Column:
@@ -137,8 +159,7 @@ def _position(slot: str) -> Column:
 
 def add_mix_position(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with the column ``mix_position``, which replaces one of that name."""
-    slot = mix_slots(docs, **options)["slot"]
-    return docs.withColumn("mix_position", slot).withColumn("mix_position", _position("mix_position"))
+    return place_rows(docs, **options).withColumn("mix_position", _position("__place.slot")).drop("__place")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,36 @@ import pytest
 from postlens.llm import mixing
 
 
-def test_every_source_stays_within_one_block_of_its_share():
+def test_every_source_stays_within_one_block_of_its_weight():
     rng = np.random.default_rng(1)
     for n in (1, 2, 7, 40):
-        shares = mixing.whole_shares(rng.random(n) + 0.01, 512)
-        slots = mixing.period_slots(shares)
-        assert shares.sum() == 512 and sorted(np.concatenate(slots)) == list(range(512))
-        for share, own in zip(shares, slots):
-            placed = np.searchsorted(own, np.arange(513))
-            assert np.abs(placed - np.arange(513) * share / 512).max() < 1
+        weights = rng.random(n) + 0.01
+        shares = weights / weights.sum()
+        order = np.array(mixing.next_sources(shares.tolist(), [0] * n, [10**6] * n, 50_000))
+        for source, share in enumerate(shares):
+            assert np.abs(np.cumsum(order == source) - np.arange(1, 50_001) * share).max() < 1
 
 
 def test_phases_place_every_block_once():
-    n_blocks = {"a": 1000, "b": 30, None: 7, "c": 1}
-    plan = mixing.plan_phases(n_blocks, {"a": 1, "b": 5, None: 1, "c": 2}, period=16)
-    slots = []
-    for source, phases in plan.items():
-        for k in range(n_blocks[source]):
-            phase = [p for p in phases if p.first_block <= k][-1]
-            k -= phase.first_block
-            slots.append(phase.first_slot + phase.period * (k // len(phase.slots)) + phase.slots[k % len(phase.slots)])
-    assert sorted(slots) == list(range(1038))
+    n_blocks = [1000, 30, 7, 1, 0]
+    plan = mixing.Plan(n_blocks, [1.0, 5.0, 1.0, 2.0, 1.0], stretch=16)
+    slots = [plan.slots(source, np.arange(n)) for source, n in enumerate(n_blocks)]
+    assert all((np.diff(own) > 0).all() for own in slots)
+    assert sorted(np.concatenate(slots)) == list(range(1038))
+
+
+def test_row_counts_follow_the_weights(spark):
+    # A third of the rows has one source, and every fifth row has no id.
+    docs = spark.range(60_000, numPartitions=7).selectExpr(
+        "if(id % 5 = 0, null, id) AS doc_id", "concat('s', if(id % 3 = 0, 0, id % 19)) AS source")
+    got = mixing.mix_documents(docs, block_rows=10).toPandas()
+    sizes = got.groupby(["source", "block"]).size()
+    assert sizes.max() == 10 and (sizes < 10).groupby("source").sum().max() <= 1
+    weights = got.groupby("source").size() ** 0.5
+    first_end = got.groupby("source")["slot"].max().min()
+    for slot in range(0, first_end, 50):
+        rows = got[got["slot"] < slot].groupby("source").size().reindex(weights.index, fill_value=0)
+        assert (rows - 10 * slot * weights / weights.sum()).abs().max() < 10
 
 
 def test_odd_rows(spark):
