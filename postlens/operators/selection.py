@@ -1,30 +1,16 @@
-"""Model selection: stratified folds, a linear discriminant classifier
-(Fisher, 1936) with cross-validated grid search, and cross-validated
-held-out perplexity for choosing the number of topics.
-
-Heavy work stays distributed: sufficient statistics (class counts, class
-sums and the cross-product matrix) are summed by Spark, per fold, in one
-pass; only those d x d statistics reach the driver, where the small
-eigen-problems are solved; scoring of documents runs back on Spark.
-"""
+"""Model selection: stratified folds, and cross-validated held-out perplexity
+for choosing the number of topics."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from postlens.operators import topics as tp
-from postlens.session import ship_package
 
-# Most tasks computing discriminant statistics, each emitting a d x d partial.
-MAX_STATISTICS_TASKS = 64
 # Most topic-model fits submitted at once during tuning.
 MAX_CONCURRENT_FITS = 32
-# Largest feature dimension whose d x d statistics are solved on the driver.
-MAX_DISCRIMINANT_DIM = 6000
 
 
 # ---------------------------------------------------------------- folds
@@ -56,194 +42,6 @@ def stratified_folds(units: DataFrame, key: str, label: str | None, folds: int =
                     ((F.col("__off") + F.col("__rn")) % folds).cast("int").alias("fold")))
 
 
-# ---------------------------------------------------------------- discriminant
-
-def _stats_rows(d: int):
-    """mapInPandas body: partial sufficient statistics per group of a batch.
-
-    Documents are sparse, so XᵀX is accumulated from each document's own
-    term pairs (nnz² work per document) into one d x d buffer per group;
-    the pairs stay inside the task and are never emitted as rows.
-    """
-
-    def run(batches):
-        acc: dict = {}
-        for pdf in batches:
-            for (group, cls), part in pdf.groupby(["group", "label"], sort=False):
-                g = acc.setdefault(group, {"gram": np.zeros((d, d)), "cls": {}})
-                n, s = g["cls"].get(cls, (0, np.zeros(d)))
-                flat, prods = [], []
-                for idx, val in zip(part["idx"], part["val"]):
-                    if len(idx) == 0:
-                        continue
-                    i = np.asarray(idx, dtype=np.int64)
-                    v = np.asarray(val, dtype=float)
-                    np.add.at(s, i, v)
-                    flat.append((i[:, None] * d + i[None, :]).ravel())
-                    prods.append(np.outer(v, v).ravel())
-                if flat:
-                    np.add.at(g["gram"].reshape(-1), np.concatenate(flat), np.concatenate(prods))
-                g["cls"][cls] = (n + len(part), s)
-        rows = []
-        for group, g in acc.items():
-            for i in np.nonzero(np.any(g["gram"] != 0, axis=1))[0]:
-                rows.append((group, "gram", int(i), 0, g["gram"][i].tolist()))
-            for cls, (n, s) in g["cls"].items():
-                rows.append((group, "sum", int(cls), int(n), s.tolist()))
-        if rows:
-            yield pd.DataFrame(rows, columns=["group", "kind", "idx", "n", "v"])
-
-    return run
-
-
-def _sum_arrays(col: str, d: int):
-    zero = F.array_repeat(F.lit(0.0), d)
-    return F.aggregate(F.collect_list(col), zero,
-                       lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
-
-
-def sufficient_statistics(docs: DataFrame, d: int, co_locate_groups: bool = False) -> dict:
-    """Per group: class counts, class sums and the cross-product matrix XᵀX.
-
-    ``docs`` has ``group`` (string), ``label`` (int), ``idx`` (term ids) and
-    ``val`` (counts).  Each task reduces its rows to one d x d partial per
-    group it holds; partials are summed row by row after a shuffle on
-    (group, row).
-    """
-    if d > MAX_DISCRIMINANT_DIM:
-        raise ValueError(f"{d} features exceed the discriminant limit of "
-                         f"{MAX_DISCRIMINANT_DIM}; raise min_df to shrink the vocabulary")
-    ship_package(docs.sparkSession)
-    spark = docs.sparkSession
-    # Every statistics task emits a dense d x d partial, so the number of
-    # tasks is bounded (the documents are sparse rows and cheap to move).
-    # With several groups (folds), each group's documents are co-located so
-    # a task holds about one d x d buffer instead of one per group.
-    tasks = max(1, min(spark.sparkContext.defaultParallelism, MAX_STATISTICS_TASKS))
-    docs = docs.repartition(tasks, "group") if co_locate_groups else docs.repartition(tasks)
-    partial = docs.mapInPandas(_stats_rows(d),
-                               "group string, kind string, idx int, n long, v array<double>")
-    summed = (partial.groupBy("group", "kind", "idx")
-              .agg(F.sum("n").alias("n"), _sum_arrays("v", d).alias("v")))
-    out: dict = {}
-    for r in summed.collect():
-        g = out.setdefault(r["group"], {"gram": np.zeros((d, d)), "n": {}, "sum": {}})
-        if r["kind"] == "gram":
-            g["gram"][r["idx"]] = np.asarray(r["v"])
-        else:
-            g["n"][r["idx"]] = int(r["n"])
-            g["sum"][r["idx"]] = np.asarray(r["v"])
-    return out
-
-
-def combine_statistics(parts: list[dict], d: int) -> dict:
-    total = {"gram": np.zeros((d, d)), "n": {}, "sum": {}}
-    for p in parts:
-        total["gram"] += p["gram"]
-        for c, n in p["n"].items():
-            total["n"][c] = total["n"].get(c, 0) + n
-            total["sum"][c] = total["sum"].get(c, np.zeros(d)) + p["sum"][c]
-    return total
-
-
-def subtract_statistics(total: dict, part: dict, d: int) -> dict:
-    out = {"gram": total["gram"] - part["gram"], "n": {}, "sum": {}}
-    for c, n in total["n"].items():
-        left = n - part["n"].get(c, 0)
-        if left > 0:
-            out["n"][c] = left
-            out["sum"][c] = total["sum"][c] - part["sum"].get(c, np.zeros(d))
-    return out
-
-
-def fit_discriminant(stats: dict, n_components: int, tol: float = 1e-8) -> dict:
-    """Fisher's linear discriminant from sufficient statistics.
-
-    Pooled within-class covariance is whitened through its eigen-
-    decomposition, keeping only directions with non-negligible variance, so
-    a singular covariance (common for word counts) does not fail the fit.
-    The discriminant directions are the leading eigenvectors of the
-    between-class scatter in the whitened space.
-    """
-    classes = sorted(stats["n"])
-    counts = np.array([stats["n"][c] for c in classes], dtype=float)
-    total = counts.sum()
-    means = np.vstack([stats["sum"][c] / stats["n"][c] for c in classes])
-    priors = counts / total
-    within = stats["gram"] - (means.T * counts) @ means
-    cov = within / max(total - len(classes), 1.0)
-    vals, vecs = np.linalg.eigh((cov + cov.T) / 2)
-    keep = vals > tol * max(vals.max(), tol)
-    whiten = vecs[:, keep] / np.sqrt(vals[keep])
-    center = priors @ means
-    m = (means - center) @ whiten
-    between = (m.T * priors) @ m
-    bvals, bvecs = np.linalg.eigh((between + between.T) / 2)
-    order = np.argsort(bvals)[::-1][:max(1, min(n_components, len(classes) - 1, m.shape[1]))]
-    scalings = whiten @ bvecs[:, order]
-    return {"classes": classes, "priors": priors, "center": center,
-            "scalings": scalings, "centroids": m @ bvecs[:, order]}
-
-
-def model_tables(spark: SparkSession, models: dict) -> tuple[DataFrame, DataFrame]:
-    """Long-form model tables: scalings ``(model, term_id, comp, w)`` and
-    class constants ``(model, label, comp, centroid, offset, log_prior)``.
-
-    Their size is models x features x components: bounded by the model,
-    so they are broadcast to the scoring join.
-    """
-    w_rows, c_rows = [], []
-    for name, mdl in models.items():
-        sc = mdl["scalings"]
-        offset = mdl["center"] @ sc
-        for t in range(sc.shape[0]):
-            for j in range(sc.shape[1]):
-                if sc[t, j] != 0.0:
-                    w_rows.append((name, t, j, float(sc[t, j])))
-        for ci, cls in enumerate(mdl["classes"]):
-            for j in range(sc.shape[1]):
-                c_rows.append((name, int(cls), j, float(mdl["centroids"][ci, j]),
-                               float(offset[j]), float(np.log(mdl["priors"][ci]))))
-    w = spark.createDataFrame(w_rows, "model string, term_id int, comp int, w double")
-    c = spark.createDataFrame(c_rows, "model string, label int, comp int, centroid double, "
-                                      "offset double, log_prior double")
-    return w, c
-
-
-def score_documents(counts: DataFrame, targets: DataFrame, weights: DataFrame,
-                    constants: DataFrame, key: str = "headline_id") -> DataFrame:
-    """Predicted class per (document, model).
-
-    ``targets`` lists ``(key, model)`` pairs to score; ``counts`` has
-    ``(key, term_id, count)``.  Projection and class scores are joins and
-    grouped sums; the best class is a ``max_by`` per (document, model).
-    """
-    proj = (counts.join(targets, key)
-            .join(F.broadcast(weights), ["model", "term_id"])
-            .groupBy(key, "model", "comp")
-            .agg(F.sum(F.col("count") * F.col("w")).alias("z")))
-    grid = targets.join(F.broadcast(constants), "model")
-    scored = (grid.join(proj, [key, "model", "comp"], "left")
-              .withColumn("z", F.coalesce("z", F.lit(0.0)) - F.col("offset"))
-              .groupBy(key, "model", "label", "log_prior")
-              .agg(F.sum((F.col("z") - F.col("centroid")) ** 2).alias("dist2")))
-    score = F.col("log_prior") - 0.5 * F.col("dist2")
-    return (scored.groupBy(key, "model")
-            .agg(F.max_by("label", F.struct(score, -F.col("label"))).alias("predicted")))
-
-
-def docs_as_rows(counts: DataFrame, units: DataFrame, key: str = "headline_id") -> DataFrame:
-    """One row per document with sorted term ids and counts (empty when none)."""
-    grouped = (counts.groupBy(key)
-               .agg(F.sort_array(F.collect_list(F.struct("term_id", "count"))).alias("e")))
-    return (units.join(grouped, key, "left")
-            .withColumn("e", F.coalesce("e", F.array().cast(
-                "array<struct<term_id:int,count:bigint>>")))
-            .withColumn("idx", F.transform("e", lambda x: x["term_id"]))
-            .withColumn("val", F.transform("e", lambda x: x["count"].cast("double")))
-            .drop("e"))
-
-
 # ---------------------------------------------------------------- topic count
 
 def heldout_perplexity(vectors: DataFrame, folds: DataFrame, ks, key: str = "headline_id",

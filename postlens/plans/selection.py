@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from postlens.operators import discriminant as dis
 from postlens.operators import features as fe
 from postlens.operators import selection as sel
 from postlens.operators import text as tx
@@ -56,81 +57,56 @@ def _pattern_features(spark: SparkSession, data_dir: str):
     return vocab, counts, int(d)
 
 
-def _fit_all_labelled(spark: SparkSession, data_dir: str):
-    vocab, counts, d = _pattern_features(spark, data_dir)
-    units = labelled_units(spark, data_dir)
-    docs = (sel.docs_as_rows(counts, units)
-            .withColumn("group", F.lit("all")))
-    stats = sel.sufficient_statistics(docs, d)["all"]
-    model = sel.fit_discriminant(stats, N_COMPONENTS)
-    weights, constants = sel.model_tables(spark, {"all": model})
-    return counts, units, weights, constants
+def _labelled_rows(counts: DataFrame, units: DataFrame, folds: DataFrame | None = None) -> DataFrame:
+    """Labelled headlines as sparse rows with their fold in each repeat, written once for the passes of the fit."""
+    if folds is None:
+        units = units.withColumn("folds", F.array().cast("array<int>"))
+    else:
+        by_repeat = F.array_sort(F.collect_list(F.struct("repeat", "fold")))["fold"]
+        units = units.join(folds.groupBy("headline_id").agg(by_repeat.alias("folds")), "headline_id")
+    spark = counts.sparkSession
+    rows = dis.docs_as_rows(counts, units).repartition(spark.sparkContext.defaultParallelism)
+    return spark.read.parquet(write_table(rows, scratch_dir(spark, "labelled-rows")))
 
 
 def discriminant_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted subject of every labelled headline (7 discriminant directions)."""
-    counts, units, weights, constants = _fit_all_labelled(spark, data_dir)
-    targets = units.select("headline_id", F.lit("all").alias("model"))
-    pred = sel.score_documents(counts, targets, weights, constants)
-    return (units.join(pred, "headline_id")
-            .select("headline_id", F.col("label").cast("int"),
-                    F.col("predicted").cast("int")))
+    _, counts, d = _pattern_features(spark, data_dir)
+    rows = _labelled_rows(counts, labelled_units(spark, data_dir))
+    model, = dis.fit_discriminants(rows, d, [None])
+    return (rows.select("headline_id", "label")
+            .join(dis.predict_classes(rows, model, N_COMPONENTS), "headline_id"))
 
 
 def predict_headline_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted subject of every headline without a curated label."""
-    counts, units, weights, constants = _fit_all_labelled(spark, data_dir)
+    _, counts, d = _pattern_features(spark, data_dir)
+    units = labelled_units(spark, data_dir)
+    model, = dis.fit_discriminants(_labelled_rows(counts, units), d, [None])
     heads = read_table(spark, data_dir, "headlines").select("headline_id")
     unlabelled = heads.join(units, "headline_id", "left_anti")
-    targets = unlabelled.select("headline_id", F.lit("all").alias("model"))
-    pred = sel.score_documents(counts, targets, weights, constants)
-    return pred.select("headline_id", F.col("predicted").cast("int"))
+    return dis.predict_classes(dis.docs_as_rows(counts, unlabelled), model, N_COMPONENTS)
 
 
 def discriminant_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean held-out accuracy over 10 folds x 3 repeats per number of components.
 
-    Statistics are summed once per (repeat, fold); each training set's
-    statistics are the repeat's total minus its held-out fold, so the data
-    is scanned once for all 30 folds and every grid value.
+    All 30 training sets are fitted in the same passes over the data, once
+    for the largest number of components; smaller ones use its first directions.
     """
     _, counts, d = _pattern_features(spark, data_dir)
     units = labelled_units(spark, data_dir)
     folds = sel.stratified_folds(units, "headline_id", "label", FOLDS, REPEATS, SEED)
     n_classes = units.select("label").distinct().count()
     valid = [g for g in GRID if g <= n_classes - 1]
-    rows = sel.docs_as_rows(counts, units).join(folds, "headline_id")
-    docs = rows.withColumn("group", F.format_string("%d:%d", "repeat", "fold"))
-    stats = sel.sufficient_statistics(docs, d, co_locate_groups=True)
-    models = {}
-    for r in range(REPEATS):
-        parts = {g: s for g, s in stats.items() if g.startswith(f"{r}:")}
-        total = sel.combine_statistics(list(parts.values()), d)
-        for group, part in parts.items():
-            train = sel.subtract_statistics(total, part, d)
-            for g in valid:
-                models[f"{group}:{g}"] = sel.fit_discriminant(train, g)
-    results = []
-    if models:
-        weights, constants = sel.model_tables(spark, models)
-        held = folds.withColumn("group", F.format_string("%d:%d", "repeat", "fold"))
-        targets = held.select("headline_id", F.explode(F.array(*[
-            F.concat(F.col("group"), F.lit(f":{g}")) for g in valid])).alias("model"))
-        pred = sel.score_documents(counts, targets, weights, constants)
-        scored = (pred.join(units, "headline_id")
-                  .withColumn("n_components",
-                              F.element_at(F.split("model", ":"), 3).cast("int"))
-                  .withColumn("fold_id", F.regexp_extract("model", r"^(\d+:\d+)", 1))
-                  .groupBy("n_components", "fold_id")
-                  .agg(F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("acc"))
-                  .groupBy("n_components").agg(F.avg("acc").alias("mean_accuracy")))
-        results = [(int(r["n_components"]), float(r["mean_accuracy"])) for r in scored.collect()]
-    ranked = sorted(results, key=lambda t: (-t[1], t[0]))
-    rank_of = {n: i + 1 for i, (n, _) in enumerate(ranked)}
-    acc_of = dict(results)
-    out = [(g, g in valid, acc_of.get(g), rank_of.get(g)) for g in GRID]
-    return spark.createDataFrame(out, "n_components int, valid boolean, "
-                                      "mean_accuracy double, rank int")
+    accuracy = {}
+    if valid:
+        held_out = [(repeat, fold) for repeat in range(REPEATS) for fold in range(FOLDS)]
+        scores = dis.heldout_accuracy(_labelled_rows(counts, units, folds), d, held_out, valid)
+        accuracy = dict(scores.groupBy("n_components").agg(F.avg("accuracy")).collect())
+    best_first = sorted(accuracy, key=lambda g: (-accuracy[g], g))
+    rows = [(g, g in accuracy, accuracy.get(g), best_first.index(g) + 1 if g in accuracy else None) for g in GRID]
+    return spark.createDataFrame(rows, "n_components int, valid boolean, mean_accuracy double, rank int")
 
 
 # ------------------------------------------------------------ topic count

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from postlens.operators import discriminant as dis
 from postlens.operators import selection as sel
 from postlens.plans import corpus as cplan
 from postlens.plans import selection as plan
@@ -89,3 +90,34 @@ def test_unlabelled_predictions_use_seen_labels(spark, odd):
     assert pred.count() == heads - plan.labelled_units(spark, odd).count()
     seen = {r.label for r in plan.labelled_units(spark, odd).select("label").distinct().collect()}
     assert {r.predicted for r in pred.select("predicted").distinct().collect()} <= seen
+
+
+def test_discriminant_of_twenty_thousand_terms(spark):
+    """Every term stands for fifty copies of itself, which leaves the exact answer that NumPy finds for one of each."""
+    n_terms, copies, n_docs = 400, 50, 1500
+    rng = np.random.default_rng(11)
+    common = 1 / np.arange(1, n_terms + 1)
+    tilted = common * np.exp(0.7 * rng.standard_normal((4, n_terms)))
+    y = rng.integers(0, 4, n_docs)
+    x = np.stack([np.bincount(rng.choice(n_terms, 15, p=tilted[c] / tilted[c].sum()), minlength=n_terms) for c in y])
+    rows = [(i, int(y[i]), [i % 3], np.flatnonzero(x[i]).tolist(), x[i][x[i] > 0].astype(float).tolist()) for i in range(n_docs)]
+    docs = spark.createDataFrame(rows, "headline_id long, label int, folds array<int>, idx array<int>, val array<double>")
+    docs = (docs.withColumn("idx", F.expr(f"flatten(transform(idx, i -> sequence(i * {copies}, i * {copies} + {copies - 1})))"))
+            .withColumn("val", F.expr(f"flatten(transform(val, v -> array_repeat(v, {copies})))")).repartition(3))
+    model, left_out = dis.fit_discriminants(docs, n_terms * copies, [None, (0, 1)])
+    assert model.axes.shape == (n_terms * copies, 3)
+    predicted = {row.headline_id: row.predicted for row in dis.predict_classes(docs, model, 2).collect()}
+    want = numpy_discriminant(x.astype(float), y, 2)
+    assert np.mean([predicted[i] == want[i] for i in range(n_docs)]) >= 0.99
+    train = np.arange(n_docs) % 3 != 1
+    own = left_out.classify(np.repeat(x[train], copies, axis=1) @ left_out.axes, 3)
+    assert np.mean(own == numpy_discriminant(x[train].astype(float), y[train], 3)) >= 0.99
+
+
+def test_discriminant_without_terms_or_with_one_class(spark):
+    schema = "headline_id long, label int, folds array<int>, idx array<int>, val array<double>"
+    docs = spark.createDataFrame([(1, 5, [], [], []), (2, 5, [], [], []), (3, 6, [], [], [])], schema)
+    model, = dis.fit_discriminants(docs, 4, [None])
+    assert {row.predicted for row in dis.predict_classes(docs, model, 7).collect()} == {5}
+    one, = dis.fit_discriminants(docs.where("label = 6"), 4, [None])
+    assert {row.predicted for row in dis.predict_classes(docs, one, 7).collect()} == {6}
