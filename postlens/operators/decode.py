@@ -8,6 +8,7 @@ aside with a reason instead of failing the job.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -216,6 +217,46 @@ def _or_null(col: Column | None, dtype: str) -> Column:
     return col.cast(dtype) if col is not None else F.lit(None).cast(dtype)
 
 
+#: A text that may have been a JSON number, and the next number outside the strings of a JSON text.
+_NUMBER_TEXT = r"^-?[0-9][0-9.]*([eE][+-]?[0-9]+)?$"
+_NEXT_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def text_fields(dtype: DataType) -> DataType | None:
+    """The part of a JSON type that holds text, or None without any."""
+    if isinstance(dtype, StructType):
+        fields = [StructField(field.name, kept) for field in dtype if (kept := text_fields(field.dataType)) is not None]
+        return StructType(fields) if fields else None
+    if isinstance(dtype, ArrayType):
+        kept = text_fields(dtype.elementType)
+        return None if kept is None else ArrayType(kept)
+    return dtype if isinstance(dtype, StringType) else None
+
+
+def _holds_number_text(value: Column, texts: DataType) -> Column:
+    if isinstance(texts, StructType):
+        found = [_holds_number_text(value.getField(field.name), field.dataType) for field in texts]
+        return reduce(lambda a, b: a | b, found)
+    if isinstance(texts, ArrayType):
+        return F.coalesce(F.exists(value, lambda x: _holds_number_text(x, texts.elementType)), F.lit(False))
+    return F.coalesce(value.rlike(_NUMBER_TEXT), F.lit(False))
+
+
+def _with_number_text(value: Column, dtype: DataType, quoted: Column, texts: DataType | None) -> Column:
+    """``value`` with the texts that may have been numbers taken from ``quoted``."""
+    if texts is None:
+        return value
+    if isinstance(dtype, StructType):
+        kept = {field.name: field.dataType for field in texts}
+        fields = [_with_number_text(value.getField(field.name), field.dataType, quoted.getField(field.name),
+                                    kept[field.name]).alias(field.name)
+                  if field.name in kept else value.getField(field.name).alias(field.name) for field in dtype]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, ArrayType):
+        return F.zip_with(value, quoted, lambda x, y: _with_number_text(x, dtype.elementType, y, texts.elementType))
+    return F.when(value.rlike(_NUMBER_TEXT), quoted).otherwise(value)
+
+
 def parse_payload(messages: DataFrame, payload_schema: StructType) -> DataFrame:
     """Add ``payload`` (the typed post, or null) and ``valid_utf8`` to each message.
 
@@ -223,15 +264,25 @@ def parse_payload(messages: DataFrame, payload_schema: StructType) -> DataFrame:
     rest of the post is kept; a JSON number read into a text field keeps its
     text.  Malformed JSON, a missing payload or one that is not an object
     give a null payload.
+
+    Spark reads ``1.50`` into text as ``1.5``.  So where a text looks like a
+    number, the message is read again with all its numbers in quotes.
     """
     text = message_text()
     envelope = StructType([StructField("payload", payload_schema, True)])
     valid = F.col("msg_value").isNotNull() & F.is_valid_utf8(text)
     parsed = F.from_json(text, envelope, {"mode": "PERMISSIVE"})
-    return messages.select(
+    found = messages.select(
         "*",
         valid.alias("valid_utf8"),
         F.when(valid & _is_json_object(text), parsed.getField("payload")).alias("payload"))
+    texts = text_fields(payload_schema)
+    if texts is None:
+        return found
+    quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), StructType([StructField("payload", texts)]))
+    found = found.withColumn("quoted", F.when(_holds_number_text(F.col("payload"), texts), quoted.getField("payload")))
+    exact = _with_number_text(F.col("payload"), payload_schema, F.col("quoted"), texts)
+    return found.withColumn("payload", F.when(F.col("quoted").isNull(), F.col("payload")).otherwise(exact)).drop("quoted")
 
 
 def project_post_fields(parsed: DataFrame, payload_schema: StructType,

@@ -185,3 +185,29 @@ def test_epoch_times_up_to_the_last_timestamp(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
         parse_created_at("t").cast("double").alias("seconds")).collect()
     assert [r.seconds and round(r.seconds, 2) for r in rows] == [1740787239.0, 4e12, 9223372036854.78, None, None, -1.0]
+
+
+@pytest.mark.parametrize("number", ["1.50", "1e3", "12345678901234567890.10", "-0.0", "1E+05", "7", "-12"])
+def test_numbers_in_text_fields_keep_their_text(spark, number):
+    """Made-up posts whose text, language, place and hashtags are numbers, beside strings that hold numbers and quotes."""
+    def value(text):
+        return ('{"payload": {"id": 5, "text": %s, "lang":%s ,"user": {"id": "6", "location": "a \\"1.50\\" 2.00 \\\\"}, '
+                '"coordinates": {"coordinates": [1.50, -2.5e1]}, "entities": {"hashtags": [{"text": %s}, null, {"text": "3.10"}]}}}'
+                % (text, text, text)).encode()
+
+    rows = [(0, 0, dt.datetime(2024, 1, 1), value(number)), (0, 1, dt.datetime(2024, 1, 1), value('"plain"'))]
+    messages = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_ts timestamp, msg_value binary")
+    schema = dec.descriptor_to_struct(SCHEMA)
+    got, plain = dec.decode_posts(messages, schema, with_author=True).orderBy("msg_offset").collect()
+    assert (got.id, got.text, got.lang, got.hashtags) == (5, number, number, [number, None, "3.10"])
+    assert (plain.text, plain.lang, plain.hashtags) == ("plain", "plain", ["plain", None, "3.10"])
+    for row in (got, plain):
+        assert (row.location, row.lon, row.lat, row.author_id) == ('a "1.50" 2.00 \\', 1.5, -25.0, None)
+
+
+def test_long_texts_with_many_escapes_keep_their_numbers(spark):
+    value = json.dumps({"payload": {"text": '"\\\n' * 50_000 + "1.50", "lang": 0, "id": 1}}).replace('"lang": 0', '"lang": 2.0').encode()
+    messages = spark.createDataFrame([(0, 0, dt.datetime(2024, 1, 1), value)],
+                                     "msg_partition int, msg_offset long, msg_ts timestamp, msg_value binary")
+    row, = dec.decode_posts(messages, dec.descriptor_to_struct(SCHEMA)).collect()
+    assert row.lang == "2.0" and row.text == '"\\\n' * 50_000 + "1.50"

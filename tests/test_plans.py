@@ -25,7 +25,9 @@ def test_snapshot_jobs_prune_columns_and_push_the_newest_key(spark, sf001):
 def test_trend_counts_parse_once_and_combine_before_the_shuffle(spark, sf001):
     text = plan(posts.windowed_hashtag_counts(spark, sf001))
     assert all("msg_topic" not in s for s in read_schemas(text))
-    assert text.count("from_json(") == 1
+    # The only other parse is for messages with a text that looks like a number.
+    parses = re.findall(r"(RLIKE\((?:(?!THEN)[^\n])*)?THEN from_json\(", text)
+    assert len(parses) == text.count("from_json(") == 2 and sum(not guard for guard in parses) == 1
     assert re.search(r"HashAggregate[^\n]*\n[\s\S]*partial_count", text)
 
 
