@@ -85,18 +85,6 @@ def normalize_tokens(tokens: Column | str) -> Column:
     return F.filter(stripped, lambda t: t != F.lit(""))
 
 
-def remove_words(tokens: Column | str, words, ignore_case: bool) -> Column:
-    """Drop tokens found in ``words``; order and repeats of kept tokens stay.
-
-    Used where the list is small and fixed; for long lists prefer
-    ``StopWordsRemover``, which checks a hash set.
-    """
-    listed = F.array(*[F.lit(w) for w in words])
-    if ignore_case:
-        return F.filter(_c(tokens), lambda t: ~F.array_contains(listed, F.lower(t)))
-    return F.filter(_c(tokens), lambda t: ~F.array_contains(listed, t))
-
-
 def clean_letters(text: Column | str) -> Column:
     """Replace each code point that is neither an ASCII letter nor Unicode
     whitespace with a space, then lower-case."""
@@ -125,3 +113,9 @@ def pattern_terms(tokens: Column | str, pattern: str = "[a-z0-9]{3,}") -> Column
     joined = F.lower(F.array_join(_c(tokens), " "))
     return F.coalesce(F.regexp_extract_all(joined, F.lit(pattern), F.lit(0)),
                       F.array().cast("array<string>"))
+
+
+def words_of(text: Column | str) -> Column:
+    """Distinct words of a text: maximal runs of Unicode letters or digits, lower-cased."""
+    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    return F.array_distinct(F.transform(runs, F.lower))

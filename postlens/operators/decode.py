@@ -17,6 +17,7 @@ from pyspark.sql.types import (ArrayType, DataType, StringType, StructField,
 
 from postlens.functions.envelope import (canonical_json, declared_fields, descriptor_fields,
                                          descriptor_to_struct)
+from postlens.functions.text import words_of
 from postlens.functions.times import parse_created_at
 from postlens.session import ship_package
 from postlens.sources.messages import MESSAGE_KEY, distinct_messages
@@ -428,15 +429,15 @@ def to_post_json(posts_payload: Column) -> Column:
 
 def filter_posts(df: DataFrame, track: list[str], languages: list[str],
                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Posts in a listed language whose text contains a tracked word.
+    """Posts in a listed language whose text contains all words of a tracked phrase.
 
-    A word is a maximal run of letters or digits, and matching ignores case.
-    Posts with null text or language are dropped.
+    Words are as in ``words_of``.  Posts with null text or language are
+    dropped.  For long lists of phrases see ``match_phrases``.
     """
-    words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
-    tracked = F.array(*[F.lit(t.lower()) for t in track])
+    phrases = [words_of(F.lit(phrase)) for phrase in track]
+    held = [(F.size(phrase) > 0) & (F.size(F.array_except(phrase, words_of(text_col))) == 0) for phrase in phrases]
     return df.where(F.col(lang_col).isin(languages) & F.col(text_col).isNotNull()
-                    & F.arrays_overlap(words, tracked))
+                    & reduce(lambda a, b: a | b, held, F.lit(False)))
 
 
 def republish_filtered_posts(messages: DataFrame, payload_schema: StructType | None = None,

@@ -8,13 +8,15 @@ Two chains feed the two model families:
   words, lemmatize from a lexicon table, remove stop and filler words.
 
 Each step adds or replaces one array column and keeps the rest of the row,
-so steps compose with ``DataFrame.transform``.  Everything but the stemmer
-runs in the JVM; the stemmer is an Arrow-batched pandas UDF.
+so steps compose with ``DataFrame.transform``.  Everything runs in the JVM but
+the stemmer and the lemma lookup, which take Arrow batches.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -30,11 +32,6 @@ def empty_tokens():
     return F.array().cast("array<string>")
 
 
-# Lexicons up to this many entries are inlined into the plan as a map
-# literal; larger ones are joined as tables.
-LEXICON_INLINE_LIMIT = 50_000
-
-
 # ---------------------------------------------------------------- stemming chain
 
 def shrink(df: DataFrame, text_col: str = "headline_text", out: str = "clean_text") -> DataFrame:
@@ -116,59 +113,29 @@ def split(df: DataFrame, col: str = "letters", out: str = "tokens") -> DataFrame
     return df.withColumn(out, tx.split_words(col))
 
 
-def _lexicon_maps(lexicon: DataFrame) -> tuple[dict, dict] | None:
-    """Noun and verb lemma maps, or None when the lexicon is too large to inline."""
-    distinct = lexicon.select("form", "pos", "lemma").dropDuplicates(["form", "pos"])
-    rows = distinct.limit(LEXICON_INLINE_LIMIT + 1).collect()
-    if len(rows) > LEXICON_INLINE_LIMIT:
-        return None
-    nouns = {r["form"]: r["lemma"] for r in rows if r["pos"] == "n"}
-    verbs = {r["form"]: r["lemma"] for r in rows if r["pos"] == "v"}
-    return nouns, verbs
-
-
-def _map_literal(mapping: dict):
-    if not mapping:
-        return F.create_map().cast("map<string,string>")
-    keys = sorted(mapping)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(mapping[k]) for k in keys]))
-
-
-def lemmatize(df: DataFrame, lexicon: DataFrame, col: str = "tokens",
-              out: str = "tokens", key: str = "headline_id") -> DataFrame:
+def lemmatize(df: DataFrame, lexicon: DataFrame, col: str = "tokens", out: str = "tokens") -> DataFrame:
     """Lemmatize each token as a noun, then the result as a verb.
 
-    A lexicon that fits the inline limit becomes two map literals and the
-    lookup is a per-token map access with no shuffle.  A larger lexicon is
-    joined: tokens are exploded with their positions, looked up with two
-    equi-joins on (form, pos) and regrouped per document in position order.
+    The lexicon is sent to all executors, as a reference table that does not
+    grow with the corpus.  Whole batches of tokens are looked up in hash
+    tables of its forms, so a token costs the same whatever the lexicon's size.
     """
-    maps = _lexicon_maps(lexicon)
-    if maps is not None:
-        nouns, verbs = (_map_literal(m) for m in maps)
-
-        def one(t):
-            noun = F.coalesce(F.try_element_at(nouns, t), t)
-            return F.coalesce(F.try_element_at(verbs, noun), noun)
-
-        return df.withColumn(out, F.transform(F.coalesce(F.col(col), empty_tokens()), one))
-    lex = lexicon.select("form", "pos", "lemma").dropDuplicates(["form", "pos"])
-    noun_lex = lex.where(F.col("pos") == "n").select(F.col("form").alias("t"),
-                                                      F.col("lemma").alias("noun"))
-    verb_lex = lex.where(F.col("pos") == "v").select(F.col("form").alias("m"),
-                                                      F.col("lemma").alias("verb"))
-    exploded = df.select(key, F.posexplode(F.coalesce(F.col(col), empty_tokens()))
-                         .alias("pos", "t"))
-    looked = (exploded.join(noun_lex, "t", "left")
-              .withColumn("m", F.coalesce("noun", "t"))
-              .join(verb_lex, "m", "left")
-              .withColumn("lemma", F.coalesce("verb", "m")))
-    regrouped = (looked.groupBy(key)
-                 .agg(F.sort_array(F.collect_list(F.struct("pos", "lemma"))).alias("pairs"))
-                 .select(key, F.transform("pairs", lambda p: p["lemma"]).alias("__lemmas")))
-    joined = df.join(regrouped, key, "left")
-    return (joined.withColumn(out, F.coalesce("__lemmas", empty_tokens())).drop("__lemmas"))
+    ship_package(df.sparkSession)
+    entries = lexicon.select("form", "pos", "lemma").dropDuplicates(["form", "pos"]).toArrow()
+    lemmas = [entries.filter(pc.equal(entries["pos"], pos)).select(["form", "lemma"]).combine_chunks() for pos in "nv"]
+    shared = df.sparkSession.sparkContext.broadcast(lemmas)
+
+    def look_up(tokens: pa.Array) -> pa.Array:
+        words = tokens.flatten().cast(pa.string())
+        for table in shared.value:
+            found = table["lemma"].combine_chunks().cast(pa.string()).take(
+                pc.index_in(words, table["form"].combine_chunks().cast(pa.string())))
+            words = pc.coalesce(found, words)
+        lengths = pc.fill_null(pc.list_value_length(tokens), 0)
+        offsets = pa.concat_arrays([pa.array([0], pa.int32()), pc.cumulative_sum(lengths).cast(pa.int32())])
+        return pa.ListArray.from_arrays(offsets, words)
+
+    return df.withColumn(out, F.arrow_udf(look_up, "array<string>")(F.coalesce(F.col(col), empty_tokens())))
 
 
 def remove_social_stop_words(df: DataFrame, col: str = "tokens", out: str = "tokens",
@@ -179,12 +146,11 @@ def remove_social_stop_words(df: DataFrame, col: str = "tokens", out: str = "tok
     return remove_stop_words(df, col, out, stop_words=words, case_sensitive=True)
 
 
-def lemma_corpus(df: DataFrame, lexicon: DataFrame, text_col: str = "headline_text",
-                 key: str = "headline_id") -> DataFrame:
+def lemma_corpus(df: DataFrame, lexicon: DataFrame, text_col: str = "headline_text") -> DataFrame:
     """Whole lemma chain; the result ``tokens`` is never null."""
     return (df.transform(lambda d: clean(d, text_col))
             .transform(split)
-            .transform(lambda d: lemmatize(d, lexicon, key=key))
+            .transform(lambda d: lemmatize(d, lexicon))
             .transform(remove_social_stop_words))
 
 

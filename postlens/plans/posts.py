@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from postlens.operators import decode as dec
 from postlens.operators import snapshots as snap
 from postlens.operators import trends as tr
+from postlens.operators.tracking import match_phrases
 from postlens.session import ensure_utc, scratch_dir
 from postlens.sources.messages import publish_posts
 from postlens.sources.tables import (
@@ -70,6 +71,12 @@ def hashtag_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.hashtag_mentions(messages(spark, data_dir), payload_schema(spark, data_dir))
 
 
+def tracked_posts(spark: SparkSession, data_dir: str, phrases: DataFrame, lang: str = "en") -> DataFrame:
+    """Posts in a language that hold all words of a tracked phrase, for a table of ``phrase`` of any length."""
+    posts = dec.decode_posts(messages(spark, data_dir), payload_schema(spark, data_dir))
+    return match_phrases(posts.where(F.col("lang") == lang), phrases)
+
+
 def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags used in the same posts and how closely, to show the tags of one story."""
     path = scratch_dir(spark, "hashtag-pairs")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +34,31 @@ def table_signature(spark: SparkSession, base_dir: str, names) -> tuple:
     return tuple(sorted(found))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path and the path itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
+    files, path = _file_system(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
+def put_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers find whole or not at all."""
+    files, target = _file_system(spark, path)
+    unfinished = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    stream = files.create(unfinished, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not files.rename(unfinished, target):
+        raise FileExistsError(path)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
                fmt: str = "parquet") -> DataFrame:
     """Batch scan of a stored table; column pruning and filters reach the scan."""

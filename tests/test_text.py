@@ -54,11 +54,17 @@ def test_lemma_chain_steps(corpus, lexicon):
     assert lemmas[2] == [] and lemmas[4] == []
 
 
-def test_joined_lexicon_equals_inlined(corpus, lexicon, monkeypatch):
-    inlined = by_id(tx.lemmatize(tx.split(tx.clean(corpus)), lexicon))
-    monkeypatch.setattr(tx, "LEXICON_INLINE_LIMIT", 0)
-    joined = by_id(tx.lemmatize(tx.split(tx.clean(corpus)), lexicon))
-    assert inlined == joined
+def test_large_lexicon_equals_plain_lookup(spark):
+    """A made-up lexicon of 100,000 forms, some of which are nouns and verbs, with chains from noun to verb."""
+    nouns = {f"n{i}": f"v{i}" if i % 3 else f"n{i // 2}" for i in range(60_000)}
+    verbs = {f"v{i}": f"l{i}" for i in range(0, 80_000, 2)}
+    entries = [(form, "n", lemma) for form, lemma in nouns.items()] + [(form, "v", lemma) for form, lemma in verbs.items()]
+    lexicon = spark.createDataFrame(entries + entries[:5], "form string, pos string, lemma string")
+    lists = [[f"{'nvx'[i % 3]}{i * j % 90_000}" for j in range(i % 40)] for i in range(500)] + [None, [], ["n1", "n1", "é"]]
+    docs = spark.createDataFrame(list(enumerate(lists)), "headline_id long, tokens array<string>")
+    plain = {i: [verbs.get(m, m) for m in (nouns.get(t, t) for t in tokens or [])] for i, tokens in enumerate(lists)}
+    assert by_id(tx.lemmatize(docs, lexicon)) == plain
+    assert by_id(tx.lemmatize(docs, lexicon.limit(0))) == {i: tokens or [] for i, tokens in enumerate(lists)}
 
 
 @settings(max_examples=40, deadline=None)
