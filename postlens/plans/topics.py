@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from postlens.operators import alignment as al
 from postlens.operators import features as fe
 from postlens.operators import report as rp
 from postlens.operators import text as tx
@@ -180,6 +182,31 @@ def publish_topic_explorer(spark: SparkSession, data_dir: str, k: int | None = N
         "topic", "rank", "term_id", "term", "weight", "overall", "relevance", "saliency")
 
 
+def align_refitted_topics(spark: SparkSession, data_dir: str, k: int | None = None, store: str | None = None) -> DataFrame:
+    """Match the topics fitted on all headlines with those fitted before the latest day of publication.
+
+    The earlier fit is stored as a day's run leaves it for the next one; under
+    ``store`` also lie today's term weights, numbered like the topics that
+    they continue.
+    """
+    store = store or scratch_dir(spark, "topic-fits")
+    model, inputs, k = fitted_model(spark, data_dir, k)
+    latest = inputs.docs.agg(F.max("publish_date")).first()[0]
+    earlier = inputs.vectors.join(inputs.docs.where(F.col("publish_date") < F.lit(latest)).select("headline_id"), "headline_id")
+    earlier = tp.stable_layout(earlier).persist()
+    schema = "topic int, term_id int, weight double"
+    if earlier.where(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x) > 0).isEmpty():
+        before = spark.createDataFrame([], schema)
+    else:
+        before = tp.topic_term_matrix(tp.fit_topics(earlier, k, max_iter=MAX_ITER, seed=SEED))
+    earlier.unpersist()
+    write_table(before, f"{store}/before")
+    phi = tp.topic_term_matrix(model)
+    matches = al.match_topics(al.topic_divergences(phi, spark.read.parquet(f"{store}/before")))
+    write_table(al.keep_numbers(phi, matches), f"{store}/today")
+    return matches
+
+
 def text_assigner(spark: SparkSession, data_dir: str, k: int | None = None) -> PipelineModel:
     """The fitted topic model behind its vocabulary: gives stemmed ``tokens`` their topic mixture."""
     model, inputs, _ = fitted_model(spark, data_dir, k)
