@@ -381,6 +381,19 @@ def quarantine_bad_messages(messages: DataFrame, payload_schema: StructType | No
     return distinct_messages(bad) if dedupe else bad
 
 
+def recover_bare_posts(quarantined: DataFrame, payload_schema: StructType) -> DataFrame:
+    """Posts among the set-aside messages whose producer sent them without an envelope.
+
+    The whole object is read as the payload.  Only posts with an id count as
+    recovered; objects with a ``payload`` member are broken envelopes, not posts.
+    """
+    text = message_text("raw")
+    bare = quarantined.where((F.col("reason") == "no_envelope") & ~F.array_contains(F.json_object_keys(text), "payload"))
+    wrapped = F.encode(F.concat(F.lit('{"payload":'), text, F.lit("}")), "UTF-8")
+    messages = bare.select("msg_partition", "msg_offset", "msg_ts", wrapped.alias("msg_value"))
+    return decode_posts(messages, payload_schema).where(F.col("id").isNotNull())
+
+
 def explode_hashtags(posts: DataFrame, keep: list[str] | None = None,
                      carry: list[str] | None = None) -> DataFrame:
     """One row per hashtag occurrence, lower-cased by Unicode rules.

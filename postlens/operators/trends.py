@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from postlens.session import scratch_dir
+
 
 def windowed_hashtag_counts(mentions: DataFrame, size: str = "10 minutes",
                             slide: str = "5 minutes", time_col: str = "created_time",
@@ -172,3 +174,33 @@ def related_hashtags(counts: DataFrame) -> DataFrame:
     return (counts.where("hashtag_a <> hashtag_b").join(n_a, "hashtag_a").join(n_b, "hashtag_b")
             .select("hashtag_a", "hashtag_b", "n_both", "n_a", "n_b",
                     (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("overlap")))
+
+
+def describe_hashtags(posts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that set each hashtag's posts apart: ``hashtag, rank, word, n_both, n_tag, n_word, excess``.
+
+    Words are the different runs of letters in a post's text without its
+    hashtags, lower-cased.  ``excess`` is how many posts with the hashtag hold
+    the word beyond what chance would give, and only words above 0 count.
+    Posts with a null text are left out.
+    """
+    plain = F.regexp_replace("text", r"(?U)(?<!\S)#\S*", " ")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(plain, F.lit(r"\p{L}+"), F.lit(0)), F.lower))
+    tags = F.array_distinct(F.transform(F.filter("hashtags", lambda t: t != ""), F.lower))
+    read = posts.where(F.col("text").isNotNull()).select(tags.alias("tags"), words.alias("words"))
+    path = scratch_dir(posts.sparkSession, "tagged-words")
+    read.write.parquet(path)
+    read = posts.sparkSession.read.parquet(path)
+
+    n_posts = read.count()
+    by_word = read.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    by_tag = read.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").agg(F.count("*").alias("n_tag"))
+    both = (read.select(F.explode("tags").alias("hashtag"), "words").select("hashtag", F.explode("words").alias("word"))
+            .groupBy("hashtag", "word").agg(F.count("*").alias("n_both")))
+    # The excess times the number of posts is whole, which keeps the order exact.
+    exact = f"n_both * {n_posts}BD - cast(n_tag as decimal(19, 0)) * n_word"
+    found = both.join(by_word, "word").join(by_tag, "hashtag").withColumn("order", F.expr(exact)).where("order > 0")
+    w = Window.partitionBy("hashtag").orderBy(F.desc("order"), "word")
+    return (found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+            .select("hashtag", "rank", "word", "n_both", "n_tag", "n_word",
+                    (F.col("order").cast("double") / n_posts).alias("excess")))

@@ -77,6 +77,29 @@ def tracked_posts(spark: SparkSession, data_dir: str, phrases: DataFrame, lang:
     return match_phrases(posts.where(F.col("lang") == lang), phrases)
 
 
+def recover_bare_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Posts that were sent without an envelope, from the quarantined messages.
+
+    Under ``out_dir`` lie the archive of posts with them and the quarantine
+    without them.  Both are written anew from the topic, so another run adds
+    nothing twice.
+    """
+    out = out_dir or scratch_dir(spark, "recovered")
+    topic, schema = messages(spark, data_dir), payload_schema(spark, data_dir)
+    write_table(dec.quarantine_bad_messages(topic, schema), f"{out}/set_aside")
+    set_aside = spark.read.parquet(f"{out}/set_aside")
+    write_table(dec.recover_bare_posts(set_aside, schema), f"{out}/recovered")
+    recovered = spark.read.parquet(f"{out}/recovered")
+    write_table(dec.decode_posts(topic, schema).unionByName(recovered), f"{out}/archive")
+    write_table(set_aside.join(recovered, ["msg_partition", "msg_offset"], "left_anti"), f"{out}/quarantine")
+    return recovered
+
+
+def describe_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that tell what each hashtag's posts are about."""
+    return tr.describe_hashtags(dec.decode_posts(messages(spark, data_dir), payload_schema(spark, data_dir)))
+
+
 def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags used in the same posts and how closely, to show the tags of one story."""
     path = scratch_dir(spark, "hashtag-pairs")
@@ -368,3 +391,36 @@ t AS (SELECT *, unnest(CASE WHEN len(hashtags) > 0 THEN hashtags ELSE [NULL] END
 SELECT id AS post_id, lower(tag) AS hashtag, location, epoch_ms(created_time) AS created_time, lon AS long_, lat
 FROM t
 """
+
+RECOVER_BARE_POSTS_SQL = f"""
+WITH stored AS (SELECT * FROM post_messages),
+wrapped AS (
+  SELECT msg_partition, msg_offset, msg_ts, encode('{{"payload":' || v || '}}') AS msg_value
+  FROM (SELECT *, try(decode(msg_value)) AS v FROM stored)
+  WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT' AND NOT list_contains(json_keys(v), 'payload')
+)
+SELECT msg_partition, msg_offset, id, created_time, text, lang, location, lon, lat, hashtags
+FROM ({DECODED_POSTS_SQL.replace("FROM post_messages", "FROM wrapped")}) WHERE id IS NOT NULL
+"""
+
+DESCRIBE_HASHTAGS_SQL = rf"""
+WITH p AS (
+  SELECT row_number() OVER () AS post,
+         list_distinct(list_transform(list_filter(hashtags, lambda t: t <> ''), lambda t: lower(t))) AS tags,
+         list_distinct(list_transform(regexp_extract_all(
+           regexp_replace(text, '(^|[\s\x0B\x{{1C}}-\x{{1F}}\x{{85}}\p{{Z}}])#[^\s\x0B\x{{85}}\p{{Z}}]*', '\1 ', 'g'),
+           '\p{{L}}+'), lambda w: lower(w))) AS words
+  FROM ({DECODED_POSTS_SQL}) WHERE text IS NOT NULL
+),
+w AS (SELECT post, unnest(words) AS word FROM p),
+t AS (SELECT post, unnest(tags) AS hashtag FROM p),
+both_ AS (SELECT hashtag, word, count(*) AS n_both FROM w JOIN t USING (post) GROUP BY ALL),
+x AS (
+  SELECT *, n_both * (SELECT count(*) FROM p) - n_tag * n_word AS excess_posts
+  FROM both_ JOIN (SELECT word, count(*) AS n_word FROM w GROUP BY word) USING (word)
+             JOIN (SELECT hashtag, count(*) AS n_tag FROM t GROUP BY hashtag) USING (hashtag)
+)
+SELECT hashtag, CAST(row_number() OVER (PARTITION BY hashtag ORDER BY excess_posts DESC, word) AS INTEGER) AS rank,
+       word, n_both, n_tag, n_word, excess_posts / (SELECT count(*) FROM p) AS excess
+FROM x WHERE excess_posts > 0 QUALIFY rank <= 10
+"""

@@ -8,6 +8,8 @@ from postlens.plans import corpus, posts, snapshots
 
 JOBS = [
     (posts.decode_posts, posts.DECODE_POSTS_SQL),
+    (posts.recover_bare_posts, posts.RECOVER_BARE_POSTS_SQL),
+    (posts.describe_hashtags, posts.DESCRIBE_HASHTAGS_SQL),
     (posts.quarantine_bad_messages, posts.QUARANTINE_BAD_MESSAGES_SQL),
     (posts.hashtag_mentions, posts.HASHTAG_MENTIONS_SQL),
     (posts.deduplicate_posts, posts.DEDUPLICATE_POSTS_SQL),
