@@ -3,6 +3,7 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlens.operators import decode as dec
 from postlens.operators import trends as tr
@@ -211,3 +212,17 @@ def test_long_texts_with_many_escapes_keep_their_numbers(spark):
                                      "msg_partition int, msg_offset long, msg_ts timestamp, msg_value binary")
     row, = dec.decode_posts(messages, dec.descriptor_to_struct(SCHEMA)).collect()
     assert row.lang == "2.0" and row.text == '"\\\n' * 50_000 + "1.50"
+
+
+def test_message_is_parsed_once_without_copy_removal(spark):
+    """Filters on decoded columns must not repeat the parse below themselves."""
+    message = {"schema": {"type": "struct", "fields": []},
+               "payload": {"id": 1, "text": "made up for this test", "entities": {"hashtags": [{"text": "Tag"}]}}}
+    messages = spark.createDataFrame([(0, 1, bytearray(json.dumps(message).encode()))],
+                                     "msg_partition int, msg_offset long, msg_value binary")
+    schema = StructType.fromDDL("id bigint, text string, entities struct<hashtags: array<struct<text: string>>>")
+    mentions = dec.explode_hashtags(dec.decode_posts(messages, schema, dedupe=False))
+    plan = mentions._jdf.queryExecution().optimizedPlan().toString()
+    # One parse, and one of the same text with its numbers in quotes.
+    assert plan.count("from_json") == 2
+    assert [row.hashtag for row in mentions.collect()] == ["tag"]
