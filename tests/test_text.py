@@ -107,3 +107,11 @@ def test_corpus_sample_is_seeded_and_sized(spark, sf001):
     assert a == b and len(a) == 500 and a != c
     with_text = plan.headlines(spark, sf001).where("headline_text is not null").count()
     assert plan.corpus_sample(spark, sf001, n=10**6).count() == with_text
+
+
+def test_exploded_stems_are_computed_once(spark):
+    tokens = tx.stem(spark.createDataFrame([(1, ["Running", None, "Straße"]), (2, None), (3, [])], "id int, tokens array<string>"))
+    words = tokens.select("id", F.explode("tokens").alias("stem"))
+    assert words._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(row) for row in words.collect()] == [(1, "run"), (1, None), (1, "straße")]
+    assert sorted(map(tuple, tokens.collect())) == [(1, ["run", None, "straße"]), (2, []), (3, [])]
