@@ -38,6 +38,14 @@ def recovered(model, vocab):
     return {next(iter(s)) for s in by_topic.values() if len(s) == 1}
 
 
+def test_each_mixture_is_inferred_once(planted, capsys):
+    _, train, _ = planted
+    tp.document_topics(tp.fit_topics(train, 2, max_iter=1), train).explain()
+    plan = capsys.readouterr().out
+    # The mixture is a function of the features' own conversion.
+    assert plan.count("UDF(UDF(") == 1
+
+
 def test_planted_topics(planted):
     vocab, train, test = planted
     scores, found = {}, {}
