@@ -226,3 +226,15 @@ def test_message_is_parsed_once_without_copy_removal(spark):
     # One parse, and one of the same text with its numbers in quotes.
     assert plan.count("from_json") == 2
     assert [row.hashtag for row in mentions.collect()] == ["tag"]
+
+
+def test_each_message_is_read_three_times_for_its_descriptor(spark):
+    """Once each for being one object, for the descriptor and for the member names; descriptors are judged per text."""
+    envelope = '{"schema": %s, "payload": null}'
+    texts = [envelope % '{"fields": []}', envelope % '{"fields": []}', envelope % '"made up"', envelope % "[1]", '{"payload": {}}']
+    messages = spark.createDataFrame([(0, n, dt.datetime(2024, 1, 1), bytearray(text.encode())) for n, text in enumerate(texts)],
+                                     "msg_partition int, msg_offset long, msg_ts timestamp, msg_value binary")
+    plan = dec.described_messages(messages)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert sum(plan.count(name) for name in ("get_json_object(", "jsonobjectkeys", "json_object_keys(", "lengthofjsonarray")) == 3
+    assert [tuple(row) for row in dec.descriptor_counts(messages).collect()] == [('{"fields":[]}', 2, 2)]
+    assert [(row.schema_text, row.n_messages) for row in dec.descriptor_spans(messages).collect()] == [('{"fields":[]}', 2)]
