@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from postlens.operators import features as fe
@@ -54,3 +55,15 @@ def test_count_vectors_follow_term_ids(spark):
     vecs = {r.headline_id: r.features.toArray().tolist()
             for r in fe.count_vectors(tokens, vocab).collect()}
     assert vecs == {1: [2.0, 1.0], 2: [0.0, 0.0]}
+
+
+def test_counts_per_headline_shuffle_no_exploded_terms(spark, tmp_path):
+    rows = [(n, None, f"rain falls on town {n % 3}") for n in range(64)]
+    (spark.createDataFrame(rows, plan.CORPUS_SCHEMA).repartition(4 * spark.sparkContext.defaultParallelism)
+     .write.parquet(str(tmp_path / "headlines.parquet")))
+    for job in (plan.fit_vocabulary, plan.vectorize_counts):
+        counted = job(spark, str(tmp_path))
+        steps = counted._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(headline_id" in steps
+        assert not re.search(r"hashpartitioning\(headline_id#\d+L?, term", steps)
+        assert counted.count() == {plan.fit_vocabulary: 3, plan.vectorize_counts: 192}[job]
