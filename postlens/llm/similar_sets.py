@@ -31,6 +31,8 @@ _COUNTED = 1 << 22
 _LOCAL_COUNT = 4
 _SKETCH = 4
 _LONG_SET = 512
+#: Members of an index list up to which its pairs are formed within one row.
+_SHORT_LIST = 128
 _MARK_BITS = 23
 _SHINGLE_BITS = 27
 
@@ -152,23 +154,35 @@ def _max_difference(percent: int) -> Column:
     return total - 2 * F.ceil(percent * total / F.lit(100 + percent))
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes, positions of a common shingle and parity sketches leave a link possible.
+def _alike(percent: int) -> Column:
+    """Whether parity sketches leave a link possible: their differing bits never outnumber the differing elements."""
+    bits = sum((F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(_SKETCH)), F.lit(0))
+    return bits <= _max_difference(percent)
 
-    ``x`` is the smaller set (equal sizes: either).  The bits in which two
-    parity sketches differ never outnumber the differing elements.
-    """
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and positions of a common shingle leave a link possible; ``x`` is the smaller set (equal sizes: either)."""
     least = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent))
-    bits = sum((F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(_SKETCH)), F.lit(0))
     return ((F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) >= least)
-            & (F.col("x.n") <= F.col("y.n")) & (100 * F.col("x.n") >= percent * F.col("y.n")) & (bits <= _max_difference(percent)))
+            & (F.col("x.n") <= F.col("y.n")) & (100 * F.col("x.n") >= percent * F.col("y.n")))
 
 
 def _not_ruled_out(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose wide sketches leave a link possible; sketches of different lengths rule nothing out."""
-    x, y = (classes.select(F.col("node").alias(side), F.struct("n", "wide").alias(name)) for side, name in (("a", "x"), ("b", "y")))
-    bits = F.aggregate(F.zip_with("x.wide", "y.wide", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, n: total + n)
-    return (pairs.join(x, "a").join(y, "b").where(F.coalesce(bits <= _max_difference(percent), F.lit(True)))
+    """The pairs ``a, b`` whose sketches leave a link possible.
+
+    A wide sketch of twice the other's length is folded first: the parities of its
+    halves together are those of a sketch half as long.  Other lengths rule nothing out.
+    """
+    x, y = (classes.select(F.col("node").alias(side), F.struct("n", "sketch", "wide").alias(name)) for side, name in (("a", "x"), ("b", "y")))
+
+    def folded(own: str, other: str) -> Column:
+        half = F.size(other)
+        return F.when((half > 0) & (F.size(own) == 2 * half), F.zip_with(
+            F.slice(own, 1, half), F.slice(own, half + 1, half), lambda v, w: v.bitwiseXOR(w))).otherwise(F.col(own))
+
+    bits = F.aggregate(F.zip_with(folded("x.wide", "y.wide"), folded("y.wide", "x.wide"), lambda v, w: F.bit_count(v.bitwiseXOR(w))),
+                       F.lit(0), lambda total, n: total + n)
+    return (pairs.join(x, "a").join(y, "b").where(_alike(percent) & F.coalesce(bits <= _max_difference(percent), F.lit(True)))
             .select("a", "b"))
 
 
@@ -226,10 +240,8 @@ def join_similar(rows: DataFrame, size: int, percent: int) -> DataFrame:
                       .join(classes.select("node", "sketch"), "node"), "entries")
 
     # First, every class against one leader of its lists: that which most classes meet, so that alike classes share it.
-    leaders = classes.select(F.col("node").alias("leader_node"), F.col("sketch").alias("leader_sketch"))
-    own, leader = F.struct("node", "n", "pos", "sketch"), F.struct(
-        F.col("leader.node"), F.col("leader.n"), F.col("leader.pos"), F.col("leader_sketch").alias("sketch"))
-    faced = (entries.where("node <> leader.node").join(leaders, F.col("leader.node") == F.col("leader_node"))
+    own, leader = F.struct("n", "pos"), F.struct("leader.n", "leader.pos")
+    faced = (entries.where("node <> leader.node")
              .select(F.when(F.col("n") <= F.col("leader.n"), own).otherwise(leader).alias("x"),
                      F.when(F.col("n") <= F.col("leader.n"), leader).otherwise(own).alias("y"), "node",
                      F.col("leader.node").alias("leader")))
@@ -254,24 +266,37 @@ def join_similar(rows: DataFrame, size: int, percent: int) -> DataFrame:
     placed = (entries.join(roots, "node", "left").join(known, "node", "left")
               .select("shingle", "node", "n", "pos", "sketch", F.coalesce("root", "node").alias("root"), "answer"))
     sizes = placed.groupBy("shingle", "root").agg(F.count("*").alias("members"))
-    open_lists = (sizes.groupBy("shingle").agg(F.count("*").alias("roots"), F.max(F.struct("members", "root")).alias("main"))
-                  .where("roots > 1").select("shingle", F.col("main.root").alias("main")))
-    placed = written(placed.join(open_lists, "shingle"), "open")
-    inner = placed.where(F.col("pos") <= F.col("n") - F.ceil(2 * percent * F.col("n") / F.lit(100 + percent)))
+    open_lists = written(sizes.groupBy("shingle").agg(
+        F.count("*").alias("roots"), F.max(F.struct("members", "root")).alias("main"), F.sum("members").alias("length"))
+        .where("roots > 1").select("shingle", F.col("main.root").alias("main"), "length"), "open-lists")
+
+    def is_inner(n: str, pos: str) -> Column:
+        return F.col(pos) <= F.col(n) - F.ceil(2 * percent * F.col(n) / F.lit(100 + percent))
+
     same = F.col("x.answer.b") == F.col("y.answer.b")
     near = F.col("x.answer.differ") + F.col("y.answer.differ") <= _max_difference(percent)
     apart = F.abs(F.col("x.answer.differ") - F.col("y.answer.differ")) > _max_difference(percent)
 
-    def unconnected(x: DataFrame, y: DataFrame) -> DataFrame:
-        pairs = x.alias("x").join(y.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
-                                  & (F.col("x.root") != F.col("y.root")) & _may_link(percent))
-        return (pairs.where(~F.coalesce(same & apart, F.lit(False)))
+    def unconnected(pairs: DataFrame) -> DataFrame:
+        return (pairs.where((F.col("x.root") != F.col("y.root")) & _may_link(percent) & _alike(percent)
+                            & ~F.coalesce(same & apart, F.lit(False)))
                 .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
                         F.coalesce(same & near, F.lit(False)).alias("derived")))
 
+    def met(x: DataFrame, y: DataFrame) -> DataFrame:
+        return unconnected(x.alias("x").join(y.alias("y"), F.col("x.shingle") == F.col("y.shingle")))
+
+    # Members of a short list travel once and meet in its row; those of long lists are joined, so no row grows with them.
+    short = (placed.join(open_lists.where(F.col("length") <= _SHORT_LIST).select("shingle"), "shingle").groupBy("shingle")
+             .agg(F.collect_list(F.struct("node", "n", "pos", "sketch", "root", "answer")).alias("members")))
+    short = (short.select("members", F.explode("members").alias("x")).where(is_inner("x.n", "x.pos"))
+             .select("x", F.explode("members").alias("y")))
+    long_lists = written(open_lists.where(F.col("length") > _SHORT_LIST).select("shingle", "main"), "long-lists")
+    placed = written(placed.join(long_lists, "shingle"), "long-members")
+    inner = placed.where(is_inner("n", "pos"))
     # The list's largest component is never set against itself: one side always stands outside of it.
-    rest = written(unconnected(inner.where("root <> main"), placed)
-                   .union(unconnected(inner.where("root = main"), placed.where("root <> main"))).distinct(), "rest")
+    rest = written(unconnected(short).union(met(inner.where("root <> main"), placed))
+                   .union(met(inner.where("root = main"), placed.where("root <> main"))).distinct(), "rest")
     if not rest.isEmpty():
         unsure = written(_not_ruled_out(rest.where("not derived").select("a", "b"), classes, percent), "unsure")
         more = _verified(unsure, rows, size, percent).where("linked").select("a", "b")

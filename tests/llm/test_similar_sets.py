@@ -54,6 +54,23 @@ def test_components_equal_brute_force(spark, size, percent, seed):
     assert got == brute_force(rows, size, percent)
 
 
+def test_long_index_lists_give_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "_SHORT_LIST", 3)
+    rows = edited_copies(4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, similar_sets.link_documents(docs).collect())) == brute_force(rows, 3, 90)
+
+
+def test_wide_sketches_of_different_lengths_are_compared(spark):
+    words = np.random.default_rng(6).permutation(4000).astype(str)
+    texts = [words[:1020], words[:1035], words[2000:3035]]
+    rows = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "node long, text string")
+    sets = similar_sets.describe_sets(rows, 1, 90, np.zeros(0, np.uint64)).localCheckpoint()
+    assert {len(r.wide) for r in sets.collect()} == {8, 16}
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (2, 0)], "a long, b long")
+    assert similar_sets._not_ruled_out(pairs, sets, 90).collect() == [(0, 1)]
+
+
 def test_odd_rows(spark):
     text = "one two three four five six seven"
     rows = [(5, text, 1), (5, text, 1), (3, text.upper(), 2), (None, text, 3), (7, None, 4), (7, "", 5), (None, None, 6),
