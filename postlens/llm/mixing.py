@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from postlens.session import ensure_checkpoint_dir, ship_package
+from postlens.session import scratch_dir, ship_package
 
 STRETCH = 4096
 BLOCK_ROWS = 64
@@ -104,13 +104,15 @@ def place_rows(docs: DataFrame, weights: dict | None = None, flatten: float = 0.
     ``weights`` maps each source to its target weight; a source without one
     gets weight 1.  Without ``weights`` they are the sources' row counts to
     the power ``flatten``.  Rows are numbered within their partition first and
-    kept so in a checkpoint; the counts of the partitions before then give
+    written so, compressed; the counts of the partitions before then give
     each row's number in its source, so no source has to meet in one task.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    ensure_checkpoint_dir(spark)
-    rows = docs.withColumn("__part", F.spark_partition_id()).withColumn("__number", _number_in_task(docs["source"])).checkpoint()
+    path = scratch_dir(spark, "numbered-sources")
+    (docs.withColumn("__part", F.spark_partition_id()).withColumn("__number", _number_in_task(docs["source"]))
+     .write.option("compression", "zstd").parquet(path))
+    rows = spark.read.parquet(path)
     sizes = rows.groupBy("source", "__part").agg(F.count("*").alias("n")).orderBy("__part").toArrow()
     names = sizes["source"].combine_chunks().dictionary_encode(null_encoding="encode")
     codes, parts, n = names.indices.to_numpy(), sizes["__part"].to_numpy(), sizes["n"].to_numpy()
